@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.functions.text import field, fingerprint, first_eight_digits, list_items, split_fields, utf8_bytes
 from quarry.operators.relational import global_positions
-from quarry.sinks.files import overwrite_partitions, write_delimited
+from quarry.sinks.files import overwrite_partitions, spread_over, write_delimited
 from quarry.sources.tables import read_table
 
 ACCESS_PREFIX = "/logs/access/collector-a/"
@@ -219,7 +219,8 @@ def call_slot_routing(spark: SparkSession, tables: str, minutes: int = 5, publis
     """Line counts per (day, slot); ``publish_to`` gets every line under its day and slot folder."""
     slots = call_slots(_lines(spark, tables), minutes)
     if publish_to:
-        slots.select(F.col("line").alias("value"), "day", "slot").repartition("day", "slot") \
+        out = slots.select(F.col("line").alias("value"), "day", "slot")
+        out.repartition(*spread_over(out, ["day", "slot"], 4)) \
             .write.mode("overwrite").partitionBy("day", "slot").text(publish_to)
     return call_slot_counts(slots)
 

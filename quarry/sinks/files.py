@@ -66,3 +66,30 @@ def write_lines(df: DataFrame, col: str, path: str, files: int | None = None) ->
     """One text line per row from a string column."""
     out = df.select(F.col(col).cast("string").alias("value"))
     (out.repartition(files) if files else out).write.mode("overwrite").text(path)
+
+
+def spread_over(df: DataFrame, keys: list[str], writers_per_key: int) -> list:
+    """Shuffle keys that send each output folder's rows to several writers, so a hot folder is split.
+
+    The salt is a hash of the whole row, so a retried task routes every row the same way.
+    """
+    return [*[F.col(k) for k in keys], F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_key))]
+
+
+def write_by_time_slot(df: DataFrame, ts: str, path: str, minutes: int = 5, writers_per_slot: int = 4) -> None:
+    """Route each row to a ``day=/slot=`` folder by its time's slot of the (UTC) day."""
+    secs = F.unix_seconds(F.col(ts))
+    routed = df.withColumn("day", F.date_from_unix_date(F.floor(secs / 86400).cast("int"))) \
+        .withColumn("slot", (F.pmod(secs, F.lit(86400)) / 60 / minutes).cast("int"))
+    routed.repartition(*spread_over(routed, ["day", "slot"], writers_per_slot)).write.mode("overwrite") \
+        .partitionBy("day", "slot").parquet(path)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, writers: int = 10) -> None:
+    """Overwrite a database table from ``writers`` parallel connections."""
+    df.repartition(writers).write.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Publish a ``value`` (and optional ``key``) column to a topic (needs the Kafka connector)."""
+    df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
