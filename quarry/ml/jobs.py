@@ -67,6 +67,26 @@ def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return M.compare_classifiers(train, test)
 
 
+def tree_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Entropy and Gini decision trees, a random forest and boosted trees on the same split.
+
+    Features with at most four distinct values are treated as categories;
+    predictions are mapped back to the original click labels before scoring.
+    """
+    rows = M.tree_rows(read_table(spark, tables, "ad_impressions"))
+    train, test = M.split_by_key(rows, "impression_id", 10, 7)
+    train, test = train.persist(), test.persist()
+    out = M.compare_trees(train, test)
+    return spark.createDataFrame(out, "model string, impurity string, trees int, accuracy double, rules string")
+
+
+def logistic_loss_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Objective value of the click model's logistic regression after each iteration."""
+    model, _ = fit_click_model(spark, tables)
+    history = model.stages[-1].summary.objectiveHistory
+    return spark.createDataFrame(list(enumerate(history)), "iteration int, objective double")
+
+
 def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson and Spearman matrices of the numeric impression columns."""
     return FE.correlations(read_table(spark, tables, "ad_impressions"), NUMERIC_IMPRESSION_COLUMNS)

@@ -8,12 +8,12 @@ model is a ``PipelineModel`` that can be saved and reloaded for scoring.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
-from pyspark.ml.feature import (HashingTF, OneHotEncoder, PolynomialExpansion, RegexTokenizer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer,
+                                StandardScaler, StringIndexer, VectorAssembler, VectorIndexer)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -133,6 +133,49 @@ def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
                                        "pr_auc double")
 
 
+def tree_pipeline(classifier, label_values: list[str], max_categories: int = 4) -> Pipeline:
+    """String label to index, features with at most ``max_categories`` values as categories, tree, index to label.
+
+    ``label_values`` is the label index order the fitted ``StringIndexer``
+    uses; ``IndexToString`` maps predictions back to the original labels.
+    """
+    lab = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc")
+    asm = VectorAssembler(inputCols=RAW_NUMERIC, outputCol="raw", handleInvalid="keep")
+    vix = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=max_categories, handleInvalid="keep")
+    back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_values)
+    return Pipeline(stages=[lab, asm, vix, classifier.setFeaturesCol("features").setLabelCol("label"), back])
+
+
+def tree_rows(impressions: DataFrame) -> DataFrame:
+    return impressions.select("impression_id", F.col("click").cast("string").alias("label_text"),
+                              *[F.col(c).cast("double").alias(c) for c in RAW_NUMERIC])
+
+
+def compare_trees(train: DataFrame, test: DataFrame, seed: int = 1) -> list[tuple]:
+    """Test accuracy and rules of entropy and Gini trees, a random forest and boosted trees.
+
+    Accuracy compares the label restored by ``IndexToString`` with the true
+    label, so it checks the whole round trip from text label to prediction.
+    """
+    label_values = StringIndexer(inputCol="label_text", outputCol="label",
+                                 stringOrderType="frequencyDesc").fit(train).labels
+    models = [
+        ("decision_tree", "entropy", DecisionTreeClassifier(impurity="entropy", maxDepth=5, seed=seed)),
+        ("decision_tree", "gini", DecisionTreeClassifier(impurity="gini", maxDepth=5, seed=seed)),
+        ("random_forest", "gini", RandomForestClassifier(numTrees=10, maxDepth=5, seed=seed)),
+        ("boosted_trees", "variance", GBTClassifier(maxIter=10, maxDepth=5, seed=seed)),
+    ]
+    rows = []
+    for name, impurity, clf in models:
+        fitted = tree_pipeline(clf, label_values).fit(train)
+        pred = fitted.transform(test)
+        acc = pred.agg(F.avg((F.col("predicted_label") == F.col("label_text")).cast("double"))).first()[0]
+        tree = fitted.stages[3]
+        n_trees = len(tree.trees) if hasattr(tree, "trees") else 1
+        rows.append((name, impurity, n_trees, float(acc or 0.0), tree.toDebugString))
+    return rows
+
+
 # ---------------------------------------------------------------- text classification
 
 def text_pipeline(buckets: int = 1000, reg: float = 0.001, max_iter: int = 10) -> Pipeline:

@@ -96,6 +96,26 @@ def subgraph(g: Graph, vertex_predicate: Column) -> Graph:
     return Graph(v, e.select(*g.edges.columns))
 
 
+def reverse(g: Graph) -> Graph:
+    """The same graph with every edge pointing the other way."""
+    others = [c for c in g.edges.columns if c not in ("src", "dst")]
+    return Graph(g.vertices, g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *others))
+
+
+def join_vertices(g: Graph, table: DataFrame, fill: dict) -> Graph:
+    """Attach ``table``'s columns (keyed by ``id``) to every vertex, ``fill`` giving the value for vertices it lacks."""
+    cols = [c for c in table.columns if c != "id"]
+    joined = g.vertices.join(table, "id", "left")
+    return Graph(joined.select(*g.vertices.columns,
+                               *[F.coalesce(F.col(c), F.lit(fill.get(c))).alias(c) for c in cols]), g.edges)
+
+
+def map_triplets(g: Graph, attrs: list[str], exprs: dict[str, Column]) -> Graph:
+    """Recompute edge attributes from the edge and its endpoints' ``src_<a>`` / ``dst_<a>`` attributes."""
+    t = triplets(g, attrs).withColumns(exprs)
+    return Graph(g.vertices, t.select(*[c for c in g.edges.columns if c not in exprs], *exprs))
+
+
 def aggregate_messages(g: Graph, to_src: Column | None, to_dst: Column | None, agg=F.sum) -> DataFrame:
     """Send a value along each edge to either endpoint and merge per receiving vertex."""
     msgs = []

@@ -19,6 +19,17 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
+def read_edge_list(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Edges ``(src, dst)`` from lines of two whitespace-separated integer ids; ``#`` lines are comments.
+
+    Lines that do not hold exactly two integers are dropped.
+    """
+    text = spark.read.text(paths).select(F.trim("value").alias("line")).where(~F.col("line").startswith("#"))
+    parts = text.select(F.split("line", r"\s+").alias("p")).where(F.size("p") == 2)
+    e = parts.select(F.get("p", 0).try_cast("bigint").alias("src"), F.get("p", 1).try_cast("bigint").alias("dst"))
+    return e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
 def read_with_filename(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines tagged with the base name of the file they came from."""
     return spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.plans import transfer_graph as tg
-from tests.conftest import assert_same
+from quarry.sources.files import read_edge_list
+from tests.conftest import assert_same, rows_of
 
 CASES = [
     (tg.transfer_graph, tg.TRANSFER_GRAPH_SQL),
@@ -151,3 +152,34 @@ def test_transfer_depth_brute_force(spark, request, which):
         return
     got = {r["id"]: r["depth"] for r in tg.graph_depth(spark, t).collect()}
     assert got == want
+
+
+def test_reverse_swaps_every_edge(social):
+    r = G.reverse(social)
+    assert rows_of(r.edges) == rows_of(social.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
+                                                           "weight"))
+    assert rows_of(G.degrees(r).select("id", "in_degree", "out_degree")) == rows_of(
+        G.degrees(social).select("id", F.col("out_degree").alias("i"), F.col("in_degree").alias("o")))
+
+
+def test_join_vertices_fills_missing(spark, social):
+    table = spark.createDataFrame([(1, 9), (3, 4)], "id bigint, score int")
+    got = {r["id"]: r["score"] for r in G.join_vertices(social, table, {"score": 0}).vertices.collect()}
+    assert got == {1: 9, 2: 0, 3: 4, 4: 0, 5: 0, 6: 0}
+
+
+def test_map_triplets_uses_both_ends(social):
+    g = G.map_triplets(social, ["age"], {"age_gap": F.col("src_age") - F.col("dst_age")})
+    ages = {r["id"]: r["age"] for r in social.vertices.collect()}
+    rows = g.edges.collect()
+    assert len(rows) == social.edges.count()
+    assert set(g.edges.columns) == {"src", "dst", "weight", "age_gap"}
+    for r in rows:
+        assert r["age_gap"] == ages[r["src"]] - ages[r["dst"]]
+
+
+def test_read_edge_list(spark, tmp_path):
+    p = tmp_path / "edges.txt"
+    p.write_text("# comment line\n1 2\n2\t3\n  3   1  \nx 4\n5 6 7\n\n4 5\n")
+    got = rows_of(read_edge_list(spark, str(p)))
+    assert got == [(1, 2), (2, 3), (3, 1), (4, 5)]

@@ -212,3 +212,35 @@ def test_same_tokens_same_vector(spark):
     out, _ = FE.document_vectors(docs)
     v = {r["doc_id"]: r["vector"] for r in out.collect()}
     assert v[1] == pytest.approx(v[2]) and v[3] == [0.0, 0.0, 0.0]
+
+
+def test_tree_classifiers(spark):
+    tables = data_dir("sf0.01")
+    out = {(r["model"], r["impurity"]): r for r in J.tree_classifiers(spark, tables).collect()}
+    assert set(out) == {("decision_tree", "entropy"), ("decision_tree", "gini"), ("random_forest", "gini"),
+                        ("boosted_trees", "variance")}
+    test = spark.read.parquet(f"{tables}/ad_impressions.parquet").where("pmod(impression_id, 10) >= 7")
+    majority = test.agg(F.avg((F.col("click") == 0).cast("double"))).first()[0]
+    for r in out.values():
+        assert r["accuracy"] >= max(majority, 1 - majority) - 0.02
+        assert r["rules"].count("If (feature") > 0
+    assert out[("random_forest", "gini")]["trees"] == 10
+    assert out[("boosted_trees", "variance")]["trees"] == 10
+
+
+def test_tree_predictions_restore_labels(spark, tables):
+    rows = M.tree_rows(spark.read.parquet(f"{tables}/ad_impressions.parquet"))
+    train, test = M.split_by_key(rows, "impression_id", 10, 7)
+    from pyspark.ml.classification import DecisionTreeClassifier
+    labels = ["0", "1"]
+    pred = M.tree_pipeline(DecisionTreeClassifier(maxDepth=3), labels).fit(train).transform(test)
+    got = pred.select("prediction", "predicted_label").distinct().collect()
+    assert got and all(labels[int(r["prediction"])] == r["predicted_label"] for r in got)
+
+
+def test_logistic_loss_history(spark, tables):
+    rows = [(r["iteration"], r["objective"]) for r in J.logistic_loss_history(spark, tables).orderBy("iteration").collect()]
+    assert [i for i, _ in rows] == list(range(len(rows)))
+    assert len(rows) >= 2
+    assert rows[-1][1] < rows[0][1]
+    assert all(b <= a + 1e-9 for (_, a), (_, b) in zip(rows, rows[1:]))
