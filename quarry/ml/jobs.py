@@ -127,10 +127,18 @@ def text_classifier(spark: SparkSession, tables: str, save_to: str | None = None
     return scored.select("doc_id", F.col("y").alias("label"), vector_to_array("probability")[1].alias("probability"))
 
 
-def text_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Four-fold cross-validated ROC area per bucket count and regularization."""
-    train, _ = _doc_split(spark, tables)
-    table, _ = M.text_grid_search(train.persist())
+def text_cross_validation(spark: SparkSession, tables: str, scores_to: str | None = None) -> DataFrame:
+    """Four-fold cross-validated ROC area per bucket count and regularization.
+
+    The chosen setting is refitted on all training rows and scores the
+    held-out documents; those scores are written to ``scores_to`` (by default
+    a fresh folder under the checkpoint root).
+    """
+    train, test = _doc_split(spark, tables)
+    table, _, model = M.text_grid_search(train.persist())
+    scored = model.transform(test).select("doc_id", F.col("y").alias("label"),
+                                          vector_to_array("probability")[1].alias("probability"))
+    scored.write.mode("overwrite").parquet(scores_to or new_work_dir(spark, "text-cv-scores"))
     return table
 
 

@@ -191,19 +191,27 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def text_grid_search(train: DataFrame, buckets=(10, 100, 1000), regs=(0.1, 0.01), folds: int = 4,
-                     seed: int = 7) -> tuple[DataFrame, tuple[int, float]]:
-    """Mean cross-validated ROC area per (buckets, reg) and the chosen setting."""
-    pipe = text_pipeline()
-    tf, lr = pipe.getStages()[1], pipe.getStages()[2]
+                     seed: int = 7) -> tuple[DataFrame, tuple[int, float], PipelineModel]:
+    """Mean cross-validated ROC area per (buckets, reg), the chosen setting and its model.
+
+    The tokenizer has nothing to fit, so the training rows are tokenized once
+    and the search varies only hashing and regression.  The chosen setting
+    (highest mean area; ties to fewer buckets, then larger reg) is refitted on
+    all training rows as a full text-to-probability ``PipelineModel``.
+    """
+    tok, tf, lr = text_pipeline().getStages()
+    tokenized = tok.transform(train).persist()
     grid = ParamGridBuilder().addGrid(tf.numFeatures, list(buckets)).addGrid(lr.regParam, list(regs)).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=4,
-                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
-    model = cv.fit(train)
-    rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m)) for pm, m in zip(grid, model.avgMetrics)]
+    cv = CrossValidator(estimator=Pipeline(stages=[tf, lr]), estimatorParamMaps=grid, numFolds=folds, seed=seed,
+                        parallelism=4, evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
+    fitted = cv.fit(tokenized)
+    rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[0]
     out = [(b, r, m, (b, r) == best[:2]) for b, r, m in rows]
     table = train.sparkSession.createDataFrame(out, "num_features int, reg double, mean_auc double, chosen boolean")
-    return table, best[:2]
+    model = text_pipeline(buckets=best[0], reg=best[1]).fit(train)
+    tokenized.unpersist()
+    return table, best[:2], model
 
 
 # ---------------------------------------------------------------- recommendation

@@ -122,11 +122,18 @@ def test_text_classifier_reload(spark, tables, tmp_path):
     assert rows_of(refit) == rows
 
 
-def test_text_cross_validation(spark, tables):
-    rows = J.text_cross_validation(spark, tables).collect()
+def test_text_cross_validation(spark, tables, tmp_path):
+    scores = str(tmp_path / "scores")
+    rows = J.text_cross_validation(spark, tables, scores_to=scores).collect()
     assert len(rows) == 6 and sum(r["chosen"] for r in rows) == 1
     best = max(rows, key=lambda r: (r["mean_auc"], -r["num_features"], r["reg"]))
     assert best["chosen"]
+    _, test = J._doc_split(spark, tables)
+    got = spark.read.parquet(scores)
+    assert sorted(r[0] for r in got.select("doc_id").collect()) == sorted(r[0] for r in test.select("doc_id").collect())
+    refit = M.text_pipeline(buckets=best["num_features"], reg=best["reg"]).fit(J._doc_split(spark, tables)[0])
+    want = refit.transform(test).select("doc_id", vector_to_array("probability")[1].alias("p"))
+    assert rows_of(got.select("doc_id", "probability")) == rows_of(want)
 
 
 def test_recommendations_laws(spark, tables):
