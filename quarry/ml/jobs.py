@@ -75,7 +75,7 @@ def tree_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     """
     rows = M.tree_rows(read_table(spark, tables, "ad_impressions"))
     train, test = M.split_by_key(rows, "impression_id", 10, 7)
-    train, test = train.persist(), test.persist()
+    train, test = M.cached_for_fitting(train), test.persist()
     out = M.compare_trees(train, test)
     return spark.createDataFrame(out, "model string, impurity string, trees int, accuracy double, rules string")
 
@@ -135,7 +135,7 @@ def text_cross_validation(spark: SparkSession, tables: str, scores_to: str | Non
     a fresh folder under the checkpoint root).
     """
     train, test = _doc_split(spark, tables)
-    table, _, model = M.text_grid_search(train.persist())
+    table, _, model = M.text_grid_search(M.cached_for_fitting(train))
     scored = model.transform(test).select("doc_id", F.col("y").alias("label"),
                                           vector_to_array("probability")[1].alias("probability"))
     scored.write.mode("overwrite").parquet(scores_to or new_work_dir(spark, "text-cv-scores"))
@@ -219,12 +219,13 @@ def _vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_kmeans(spark: SparkSession, tables: str, k: int = 2, seed: int = 1):
     """Fitted k-means model; ``model.summary.trainingCost`` is the within-cluster sum of squares."""
-    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(_vectors(spark, tables))
+    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
+        M.cached_for_fitting(_vectors(spark, tables)))
 
 
 def kmeans_clusters(spark: SparkSession, tables: str, k: int = 2, seed: int = 1) -> DataFrame:
     """Cluster assignment of every embedding vector."""
-    vecs = _vectors(spark, tables)
+    vecs = M.cached_for_fitting(_vectors(spark, tables))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vecs)
     return model.transform(vecs).select("vec_id", F.col("cluster").cast("int"))
 
@@ -259,7 +260,7 @@ def linear_regression_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 def regression_holdout_tuning(spark: SparkSession, tables: str) -> DataFrame:
     """Validation RMSE of twelve linear-regression settings on an 80/20 split by order."""
-    rows = M.price_rows(read_table(spark, tables, "lineitem")).persist()
+    rows = M.cached_for_fitting(M.price_rows(read_table(spark, tables, "lineitem")))
     is_valid = F.pmod(F.col("l_orderkey"), F.lit(5)) == 0
     out, _ = M.holdout_search(rows.where(~is_valid), rows.where(is_valid))
     return spark.createDataFrame(out, "reg double, fit_intercept boolean, elastic_net double, rmse double, "
@@ -268,14 +269,14 @@ def regression_holdout_tuning(spark: SparkSession, tables: str) -> DataFrame:
 
 def polynomial_regression_cv(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-validated RMSE per polynomial degree; the chosen degree is refitted."""
-    rows = M.price_rows(read_table(spark, tables, "lineitem")).persist()
+    rows = M.cached_for_fitting(M.price_rows(read_table(spark, tables, "lineitem")))
     out, _, _ = M.polynomial_search(rows)
     return spark.createDataFrame(out, "degree int, mean_rmse double, chosen boolean")
 
 
 def polynomial_test_r2(spark: SparkSession, tables: str) -> float:
     """Test R squared of the chosen degree refitted on rows with l_orderkey mod 5 != 0."""
-    rows = M.price_rows(read_table(spark, tables, "lineitem")).persist()
+    rows = M.cached_for_fitting(M.price_rows(read_table(spark, tables, "lineitem")))
     is_test = F.pmod(F.col("l_orderkey"), F.lit(5)) == 0
     train, test = rows.where(~is_test), rows.where(is_test)
     _, best, pipe = M.polynomial_search(train)

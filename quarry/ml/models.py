@@ -33,6 +33,19 @@ def split_by_key(df: DataFrame, key: str, modulus: int, test_from: int) -> tuple
     return df.where(~is_test), df.where(is_test)
 
 
+def cached_for_fitting(df: DataFrame) -> DataFrame:
+    """Cache rows that an estimator passes over many times, spread over at least one partition per core.
+
+    A small file is read as a single partition, which would run every pass of
+    an iterative fit in one task.  Inputs whose scan already has enough
+    partitions (any large table) are cached where they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist()
+
+
 # ---------------------------------------------------------------- click prediction
 
 def click_pipeline(reg: float = 0.3) -> Pipeline:
@@ -106,7 +119,7 @@ def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
         return d.select("*", *nonneg_cols)
 
     fitted = prep.fit(cast(train))
-    tr = fitted.transform(cast(train)).persist()
+    tr = cached_for_fitting(fitted.transform(cast(train)))
     te = fitted.transform(cast(test)).persist()
     models = {
         "logistic_regression": lambda f: LogisticRegression(featuresCol=f, maxIter=10),
