@@ -42,9 +42,10 @@ def transfer_graph(spark: SparkSession, tables: str, publish_to: str | None = No
     g = load(spark, tables)
     if publish_to:
         save(g, publish_to)
-    d = G.all_degrees(g)
-    return g.vertices.join(d, "id").select("id", "created", "is_default", F.col("out_degree").alias("out_edges"),
-                                           F.col("in_degree").alias("in_edges"))
+    z = F.lit(0).cast("bigint")
+    return g.vertices.join(G.degrees(g), "id", "left").select(
+        "id", "created", "is_default", F.coalesce("out_degree", z).alias("out_edges"),
+        F.coalesce("in_degree", z).alias("in_edges"))
 
 
 def graph_degrees(spark: SparkSession, tables: str) -> DataFrame:
