@@ -33,6 +33,11 @@ def test_stream_equals_batch(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_equals_batch_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), odd_tables, sql)
+
+
 def _split_copy(spark, tables, out_dir, parts=3):
     """Copy the record table into a folder of several time-ordered files, for multi-batch replays."""
     recs = spark.read.parquet(f"{tables}/stream_records.parquet")
