@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import anomaly
@@ -84,3 +88,22 @@ def test_daily_job_end_to_end(spark, tables, tmp_path):
         assert r["reasons"] == sorted(set(r["reasons"]))
     for sub in ("device_status", "ip_status", "detection", "sections", "score_keys", "rule_keys", "rule_evidence"):
         assert os.path.isdir(os.path.join(out, sub))
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_approx_floor_quantiles_within_rank_error(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {(r["width"], r["height"]): r for r in anomaly.approx_floor_quantiles(spark, folder).collect()}
+    bids = pd.read_parquet(f"{folder}/bid_requests.parquet", columns=["width", "height", "bid_floor"]).dropna()
+    groups = {k: np.sort(g["bid_floor"].to_numpy()) for k, g in bids.groupby(["width", "height"])}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        n = len(values)
+        assert got[key]["requests"] == n
+        for col, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            x = got[key][col]
+            lo = np.searchsorted(values, x, side="left") + 1
+            hi = np.searchsorted(values, x, side="right")
+            assert lo <= hi, (key, col, x)
+            want = math.ceil(q * n)
+            assert lo - 0.01 * n <= want <= hi + 0.01 * n, (key, col, x, lo, hi, want)
