@@ -223,10 +223,19 @@ def fit_kmeans(spark: SparkSession, tables: str, k: int = 2, seed: int = 1):
         M.cached_for_fitting(_vectors(spark, tables)))
 
 
-def kmeans_clusters(spark: SparkSession, tables: str, k: int = 2, seed: int = 1) -> DataFrame:
-    """Cluster assignment of every embedding vector."""
+def kmeans_clusters(spark: SparkSession, tables: str, k: int = 2, seed: int = 1,
+                    report_to: str | None = None) -> DataFrame:
+    """Cluster assignment of every embedding vector.
+
+    The fit's within-cluster sum of squared distances is reported as one row
+    ``(k, seed, iterations, within_cluster_ss)`` written to ``report_to`` (by
+    default a fresh folder under the checkpoint root).
+    """
     vecs = M.cached_for_fitting(_vectors(spark, tables))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vecs)
+    summary = spark.createDataFrame([(k, seed, model.summary.numIter, float(model.summary.trainingCost))],
+                                    "k int, seed int, iterations int, within_cluster_ss double")
+    summary.write.mode("overwrite").parquet(report_to or new_work_dir(spark, "kmeans-report"))
     return model.transform(vecs).select("vec_id", F.col("cluster").cast("int"))
 
 

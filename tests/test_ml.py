@@ -251,3 +251,21 @@ def test_logistic_loss_history(spark, tables):
     assert len(rows) >= 2
     assert rows[-1][1] < rows[0][1]
     assert all(b <= a + 1e-9 for (_, a), (_, b) in zip(rows, rows[1:]))
+
+
+def test_kmeans_laws_and_reported_cost(spark, tables, tmp_path):
+    report = str(tmp_path / "report")
+    got = J.kmeans_clusters(spark, tables, k=3, seed=5, report_to=report).toPandas()
+    vecs = J._vectors(spark, tables).select("vec_id", "embedding").toPandas()
+    data = vecs.merge(got, on="vec_id")
+    assert len(data) == len(vecs) == len(got)
+    x = np.array(data["embedding"].tolist(), dtype=float)
+    labels = data["cluster"].to_numpy()
+    assert set(labels) <= {0, 1, 2}
+    means = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+    own = np.array([np.sum((row - means[c]) ** 2) for row, c in zip(x, labels)])
+    nearest = np.array([min(np.sum((row - m) ** 2) for m in means.values()) for row in x])
+    assert np.all(own <= nearest + 1e-6 * (1 + nearest))
+    r = spark.read.parquet(report).collect()
+    assert len(r) == 1 and r[0]["k"] == 3 and r[0]["seed"] == 5
+    assert r[0]["within_cluster_ss"] == pytest.approx(own.sum(), rel=1e-6)
