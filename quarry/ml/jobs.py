@@ -276,21 +276,21 @@ def regression_holdout_tuning(spark: SparkSession, tables: str) -> DataFrame:
                                       "chosen boolean")
 
 
-def polynomial_regression_cv(spark: SparkSession, tables: str) -> DataFrame:
-    """Cross-validated RMSE per polynomial degree; the chosen degree is refitted."""
-    rows = M.cached_for_fitting(M.price_rows(read_table(spark, tables, "lineitem")))
-    out, _, _ = M.polynomial_search(rows)
-    return spark.createDataFrame(out, "degree int, mean_rmse double, chosen boolean")
-
+def polynomial_regression_cv(spark: SparkSession, tables: str, report_to: str | None = None) -> DataFrame:
+    """Cross-validated RMSE per polynomial degree over all rows, and the chosen degree's test R squared.
 
-def polynomial_test_r2(spark: SparkSession, tables: str) -> float:
-    """Test R squared of the chosen degree refitted on rows with l_orderkey mod 5 != 0."""
+    The chosen degree is refitted on the rows with ``l_orderkey mod 5 != 0``
+    and scored on the rest; ``(degree, test_r2)`` is written to ``report_to``
+    (by default a fresh folder under the checkpoint root).
+    """
     rows = M.cached_for_fitting(M.price_rows(read_table(spark, tables, "lineitem")))
+    out, best, pipe = M.polynomial_search(rows)
     is_test = F.pmod(F.col("l_orderkey"), F.lit(5)) == 0
-    train, test = rows.where(~is_test), rows.where(is_test)
-    _, best, pipe = M.polynomial_search(train)
-    model = pipe.copy({pipe.getStages()[0].degree: best}).fit(train)
-    return float(RegressionEvaluator(metricName="r2").evaluate(model.transform(test)))
+    model = pipe.copy({pipe.getStages()[0].degree: best}).fit(rows.where(~is_test))
+    r2 = float(RegressionEvaluator(metricName="r2").evaluate(model.transform(rows.where(is_test))))
+    spark.createDataFrame([(best, r2)], "degree int, test_r2 double").write.mode("overwrite").parquet(
+        report_to or new_work_dir(spark, "polynomial-report"))
+    return spark.createDataFrame(out, "degree int, mean_rmse double, chosen boolean")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -202,9 +204,29 @@ def test_regression_searches(spark, tables):
     rows = J.regression_holdout_tuning(spark, tables).collect()
     assert len(rows) == 12 and sum(r["chosen"] for r in rows) == 1
     assert min(rows, key=lambda r: r["rmse"])["rmse"] == [r for r in rows if r["chosen"]][0]["rmse"]
-    poly = J.polynomial_regression_cv(spark, tables).collect()
+
+
+def test_polynomial_cv_reports_test_r2(spark, tables, tmp_path):
+    report = str(tmp_path / "report")
+    poly = J.polynomial_regression_cv(spark, tables, report_to=report).collect()
     assert sorted(r["degree"] for r in poly) == [1, 2, 3] and sum(r["chosen"] for r in poly) == 1
-    assert -1.0 <= J.polynomial_test_r2(spark, tables) <= 1.0
+    chosen = [r for r in poly if r["chosen"]][0]
+    assert chosen["mean_rmse"] == min(r["mean_rmse"] for r in poly)
+    (rep,) = spark.read.parquet(report).collect()
+    assert rep["degree"] == chosen["degree"]
+    # Brute force: least squares on every monomial up to the degree, without the constant, plus an intercept.
+    li = pd.read_parquet(f"{tables}/lineitem.parquet").dropna(
+        subset=["l_extendedprice", "l_quantity", "l_discount", "l_tax"])
+    x = li[["l_quantity", "l_discount", "l_tax"]].to_numpy(dtype=float)
+    cols = [np.prod(x[:, list(c)], axis=1) for d in range(1, rep["degree"] + 1)
+            for c in itertools.combinations_with_replacement(range(3), d)]
+    design = np.column_stack([np.ones(len(x))] + cols)
+    y = li["l_extendedprice"].to_numpy(dtype=float)
+    test = (li["l_orderkey"] % 5 == 0).to_numpy()
+    beta, *_ = np.linalg.lstsq(design[~test], y[~test], rcond=None)
+    resid = y[test] - design[test] @ beta
+    want = 1 - np.sum(resid ** 2) / np.sum((y[test] - y[test].mean()) ** 2)
+    assert rep["test_r2"] == pytest.approx(want, rel=1e-4, abs=1e-6)
 
 
 def test_word_vectors(spark, tables):
