@@ -7,6 +7,8 @@ model is a ``PipelineModel`` that can be saved and reloaded for scoring.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
@@ -46,6 +48,17 @@ def cached_for_fitting(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def run_concurrently(tasks: list, parallelism: int = 4) -> list:
+    """Run independent fits as concurrent Spark jobs; results come back in task order.
+
+    A fit is a chain of distributed jobs with idle gaps between them;
+    submitting several fits from driver threads (as ``CrossValidator`` does
+    with ``parallelism``) lets them share the executors.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 # ---------------------------------------------------------------- click prediction
 
 def click_pipeline(reg: float = 0.3) -> Pipeline:
@@ -128,18 +141,21 @@ def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
         "decision_tree": lambda f: DecisionTreeClassifier(featuresCol=f, impurity="entropy", maxDepth=5),
     }
     acc = MulticlassClassificationEvaluator(metricName="accuracy")
-    rows = []
-    for name, make in models.items():
-        sets = [("raw", "nonneg" if name == "naive_bayes" else "raw")]
+
+    def score(name, set_name, col):
+        pred = models[name](col).fit(tr).transform(te).persist()
+        roc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(pred)
+        pr = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderPR").evaluate(pred)
+        row = (name, set_name, float(acc.evaluate(pred)), float(roc), float(pr))
+        pred.unpersist()
+        return row
+
+    plan = []
+    for name in models:
+        plan.append((name, "raw", "nonneg" if name == "naive_bayes" else "raw"))
         if name != "naive_bayes":
-            sets.append(("scaled_with_category", "scaled_cat"))
-        for set_name, col in sets:
-            pred = make(col).fit(tr).transform(te).persist()
-            score = "rawPrediction"
-            roc = BinaryClassificationEvaluator(rawPredictionCol=score, metricName="areaUnderROC").evaluate(pred)
-            pr = BinaryClassificationEvaluator(rawPredictionCol=score, metricName="areaUnderPR").evaluate(pred)
-            rows.append((name, set_name, float(acc.evaluate(pred)), float(roc), float(pr)))
-            pred.unpersist()
+            plan.append((name, "scaled_with_category", "scaled_cat"))
+    rows = run_concurrently([lambda p=p: score(*p) for p in plan])
     tr.unpersist()
     te.unpersist()
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, roc_auc double, "
@@ -178,15 +194,15 @@ def compare_trees(train: DataFrame, test: DataFrame, seed: int = 1) -> list[tupl
         ("random_forest", "gini", RandomForestClassifier(numTrees=10, maxDepth=5, seed=seed)),
         ("boosted_trees", "variance", GBTClassifier(maxIter=10, maxDepth=5, seed=seed)),
     ]
-    rows = []
-    for name, impurity, clf in models:
+    def score(name, impurity, clf):
         fitted = tree_pipeline(clf, label_values).fit(train)
         pred = fitted.transform(test)
         acc = pred.agg(F.avg((F.col("predicted_label") == F.col("label_text")).cast("double"))).first()[0]
         tree = fitted.stages[3]
         n_trees = len(tree.trees) if hasattr(tree, "trees") else 1
-        rows.append((name, impurity, n_trees, float(acc or 0.0), tree.toDebugString))
-    return rows
+        return name, impurity, n_trees, float(acc or 0.0), tree.toDebugString
+
+    return run_concurrently([lambda m=m: score(*m) for m in models])
 
 
 # ---------------------------------------------------------------- text classification
@@ -283,12 +299,11 @@ def embedding_classifiers(train: DataFrame, test: DataFrame, n_features: int, n_
         "perceptron": MultilayerPerceptronClassifier(layers=[n_features, 5, 4, n_classes], blockSize=128,
                                                      maxIter=100, seed=seed),
     }
-    rows = []
-    for name, est in models.items():
-        pred = est.fit(train).transform(test)
-        m = multiclass_metrics(pred)
-        rows.append((name, m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"]))
-    return rows
+    def score(name):
+        m = multiclass_metrics(models[name].fit(train).transform(test))
+        return name, m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f1"]
+
+    return run_concurrently([lambda n=n: score(n) for n in models])
 
 
 # ---------------------------------------------------------------- regression
@@ -310,14 +325,15 @@ def fit_ols(rows: DataFrame):
 def holdout_search(train: DataFrame, valid: DataFrame) -> tuple[list[tuple], object]:
     """Validation RMSE for 12 settings; returns rows and the chosen fitted model."""
     ev = RegressionEvaluator(metricName="rmse")
-    rows, models = [], {}
-    for reg in (0.1, 0.01):
-        for intercept in (True, False):
-            for mix in (0.0, 0.5, 1.0):
-                m = LinearRegression(regParam=reg, fitIntercept=intercept, elasticNetParam=mix).fit(train)
-                rmse = float(ev.evaluate(m.transform(valid)))
-                rows.append((reg, intercept, mix, rmse))
-                models[(reg, intercept, mix)] = m
+    settings = [(reg, intercept, mix) for reg in (0.1, 0.01) for intercept in (True, False) for mix in (0.0, 0.5, 1.0)]
+
+    def fit(reg, intercept, mix):
+        m = LinearRegression(regParam=reg, fitIntercept=intercept, elasticNetParam=mix).fit(train)
+        return m, float(ev.evaluate(m.transform(valid)))
+
+    fitted = run_concurrently([lambda s=s: fit(*s) for s in settings])
+    rows = [(*setting, rmse) for setting, (_, rmse) in zip(settings, fitted)]
+    models = {setting: m for setting, (m, _) in zip(settings, fitted)}
     best = sorted(rows, key=lambda r: (r[3], -r[0], not r[1], r[2]))[0]
     return [(r, i, m, e, (r, i, m) == best[:3]) for r, i, m, e in rows], models[best[:3]]
 
