@@ -232,7 +232,7 @@ def text_grid_search(train: DataFrame, buckets=(10, 100, 1000), regs=(0.1, 0.01)
     tokenized = tok.transform(train).persist()
     grid = ParamGridBuilder().addGrid(tf.numFeatures, list(buckets)).addGrid(lr.regParam, list(regs)).build()
     cv = CrossValidator(estimator=Pipeline(stages=[tf, lr]), estimatorParamMaps=grid, numFolds=folds, seed=seed,
-                        parallelism=4, evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
+                        parallelism=min(len(grid), 8), evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = cv.fit(tokenized)
     rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[0]
