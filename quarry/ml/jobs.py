@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import DCT, Binarizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -239,6 +240,20 @@ def kmeans_clusters(spark: SparkSession, tables: str, k: int = 2, seed: int = 1,
     return model.transform(vecs).select("vec_id", F.col("cluster").cast("int"))
 
 
+def embedding_transforms(spark: SparkSession, tables: str, threshold: float = 0.0) -> DataFrame:
+    """Orthonormal DCT-II spectrum and binarized pattern (1 above ``threshold``) of every embedding vector.
+
+    The spectrum concentrates a smooth vector's energy in its first
+    coefficients; the binary pattern is a compact sign code of the vector.
+    Both are per-row transformers, so the job is a single map over the table.
+    """
+    vecs = _vectors(spark, tables)
+    spectrum = DCT(inverse=False, inputCol="features", outputCol="spectrum").transform(vecs)
+    coded = Binarizer(threshold=threshold, inputCol="features", outputCol="pattern").transform(spectrum)
+    return coded.select("vec_id", vector_to_array("spectrum").alias("spectrum"),
+                        vector_to_array("pattern").alias("pattern"))
+
+
 def embedding_label_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy and weighted metrics of three ten-class models on held-out vectors."""
     vecs = _vectors(spark, tables).where(F.col("label").isNotNull()) \

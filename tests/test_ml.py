@@ -291,3 +291,18 @@ def test_kmeans_laws_and_reported_cost(spark, tables, tmp_path):
     r = spark.read.parquet(report).collect()
     assert len(r) == 1 and r[0]["k"] == 3 and r[0]["seed"] == 5
     assert r[0]["within_cluster_ss"] == pytest.approx(own.sum(), rel=1e-6)
+
+
+def test_embedding_transforms_match_formula(spark, tables):
+    got = J.embedding_transforms(spark, tables, threshold=0.0).toPandas().set_index("vec_id")
+    vecs = J._vectors(spark, tables).select("vec_id", "embedding").toPandas().set_index("vec_id")
+    assert sorted(got.index) == sorted(vecs.index)
+    n = len(vecs["embedding"].iloc[0])
+    k, i = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
+    basis = np.sqrt(2.0 / n) * np.cos(np.pi / n * (i + 0.5) * k)
+    basis[0] /= np.sqrt(2.0)
+    for vid, row in vecs.iterrows():
+        x = np.array(row["embedding"], dtype=float)
+        np.testing.assert_allclose(got.loc[vid, "spectrum"], basis @ x, rtol=1e-9, atol=1e-9)
+        assert list(got.loc[vid, "pattern"]) == [1.0 if v > 0 else 0.0 for v in x]
+        assert np.sum(np.square(got.loc[vid, "spectrum"])) == pytest.approx(np.sum(x ** 2), rel=1e-9)
