@@ -41,6 +41,9 @@ def cached_for_fitting(df: DataFrame) -> DataFrame:
     A small file is read as a single partition, which would run every pass of
     an iterative fit in one task.  Inputs whose scan already has enough
     partitions (any large table) are cached where they are, with no shuffle.
+    Meant for rows computed row by row from a scan: with adaptive execution,
+    counting the partitions of a plan that ends in a shuffle runs that
+    shuffle first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
