@@ -308,13 +308,21 @@ def traffic_blocklist_daily(spark: SparkSession, tables: str, day_from: str | No
     return combined_blocklist(scored, ruled)
 
 
-def approx_devices_per_ip(spark: SparkSession, tables: str, rsd: float = 0.02) -> DataFrame:
-    """Exact requests and HyperLogLog++ distinct devices per (ip, UTC day)."""
+def approx_devices_per_ip(spark: SparkSession, tables: str, lg_config_k: int = 12) -> DataFrame:
+    """Exact requests and sketched distinct devices per (ip, UTC day).
+
+    The HLL sketch keeps exact hash lists while a group is small and switches
+    to 2^lg_config_k registers (about 1.6% relative error at 12) as it grows,
+    so small groups are not miscounted by register collisions.  Sketches are
+    built per task and merged, so a gateway IP with a third of all rows is
+    never gathered into one task.  Ids get a constant prefix before
+    sketching because the sketch ignores empty strings, which are devices here.
+    """
     bids = read_table(spark, tables, "bid_requests") \
         .where(F.col("ip").isNotNull() & F.col("user_id").isNotNull())
     return bids.groupBy("ip", epoch_day("time_i").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("user_id", rsd).alias("devices"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u:"), "user_id"), lg_config_k)).alias("devices"))
 
 
 def approx_floor_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:

@@ -60,15 +60,20 @@ def test_constant_feature_is_ignored(spark):
     assert all(r["log_score"] == r["log_score"] and abs(r["log_score"]) < 1e6 for r in rows)
 
 
-def test_approx_devices_within_bounds(spark, tables):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_approx_devices_within_bounds(spark, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = {(r["ip"], r["day"]): (r["requests"], r["devices"])
            for r in anomaly.approx_devices_per_ip(spark, tables).collect()}
     want = sql_rows(tables, anomaly.APPROX_DEVICES_PER_IP_EXACT_SQL)
     assert len(got) == len(want)
+    close = 0
     for ip, day, requests, devices in want:
         g = got[(ip, day)]
         assert g[0] == requests
         assert abs(g[1] - devices) <= 0.1 * devices
+        close += abs(g[1] - devices) <= 0.05 * devices
+    assert close >= 0.95 * len(want)
 
 
 def test_publish_replaces_partition(spark, tables, tmp_path):
