@@ -306,3 +306,32 @@ def test_embedding_transforms_match_formula(spark, tables):
         np.testing.assert_allclose(got.loc[vid, "spectrum"], basis @ x, rtol=1e-9, atol=1e-9)
         assert list(got.loc[vid, "pattern"]) == [1.0 if v > 0 else 0.0 for v in x]
         assert np.sum(np.square(got.loc[vid, "spectrum"])) == pytest.approx(np.sum(x ** 2), rel=1e-9)
+
+
+def test_recommend_users_laws(spark, tables):
+    by_item = {}
+    for r in J.als_recommend_users(spark, tables).collect():
+        by_item.setdefault(r["item_id"], []).append(r)
+    for rows in by_item.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert len({r["user_id"] for r in rows}) == len(rows) <= 10
+        assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.xfail(strict=True, reason="rank 10 with regularization 0.01 overfits the sparse ratings")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_rating_error_beats_mean_baseline(spark, scale):
+    err = J.rating_prediction_error(spark, data_dir(scale)).first()
+    assert err["rmse"] < err["baseline_rmse"]
+
+
+def test_rating_error_rows(spark, tables):
+    err = J.rating_prediction_error(spark, tables).first()
+    ratings = M.counting_ratings(spark.read.parquet(f"{tables}/ratings.parquet")).toPandas()
+    test = ratings[(ratings["user_id"] + ratings["item_id"]) % 5 == 0]
+    train = ratings[(ratings["user_id"] + ratings["item_id"]) % 5 != 0]
+    scored = test[test["user_id"].isin(train["user_id"]) & test["item_id"].isin(train["item_id"])]
+    assert err["test_rows"] == len(scored)
+    base = np.sqrt(np.mean((train["rating"].mean() - scored["rating"]) ** 2))
+    assert err["baseline_rmse"] == pytest.approx(base, rel=1e-9)
