@@ -145,11 +145,12 @@ def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
     }
     acc = MulticlassClassificationEvaluator(metricName="accuracy")
 
+    def area(pred, metric):
+        return float(BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName=metric).evaluate(pred))
+
     def score(name, set_name, col):
         pred = models[name](col).fit(tr).transform(te).persist()
-        roc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(pred)
-        pr = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderPR").evaluate(pred)
-        row = (name, set_name, float(acc.evaluate(pred)), float(roc), float(pr))
+        row = (name, set_name, float(acc.evaluate(pred)), area(pred, "areaUnderROC"), area(pred, "areaUnderPR"))
         pred.unpersist()
         return row
 
@@ -197,6 +198,7 @@ def compare_trees(train: DataFrame, test: DataFrame, seed: int = 1) -> list[tupl
         ("random_forest", "gini", RandomForestClassifier(numTrees=10, maxDepth=5, seed=seed)),
         ("boosted_trees", "variance", GBTClassifier(maxIter=10, maxDepth=5, seed=seed)),
     ]
+
     def score(name, impurity, clf):
         fitted = tree_pipeline(clf, label_values).fit(train)
         pred = fitted.transform(test)
@@ -235,7 +237,8 @@ def text_grid_search(train: DataFrame, buckets=(10, 100, 1000), regs=(0.1, 0.01)
     tokenized = tok.transform(train).persist()
     grid = ParamGridBuilder().addGrid(tf.numFeatures, list(buckets)).addGrid(lr.regParam, list(regs)).build()
     cv = CrossValidator(estimator=Pipeline(stages=[tf, lr]), estimatorParamMaps=grid, numFolds=folds, seed=seed,
-                        parallelism=min(len(grid), 8), evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
+                        parallelism=min(len(grid), 8),
+                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
     fitted = cv.fit(tokenized)
     rows = [(int(pm[tf.numFeatures]), float(pm[lr.regParam]), float(m)) for pm, m in zip(grid, fitted.avgMetrics)]
     best = sorted(rows, key=lambda r: (-r[2], r[0], -r[1]))[0]
