@@ -39,16 +39,19 @@ def cached_for_fitting(df: DataFrame) -> DataFrame:
     """Cache rows that an estimator passes over many times, spread over at least one partition per core.
 
     A small file is read as a single partition, which would run every pass of
-    an iterative fit in one task.  Inputs whose scan already has enough
-    partitions (any large table) are cached where they are, with no shuffle.
-    Meant for rows computed row by row from a scan: with adaptive execution,
-    counting the partitions of a plan that ends in a shuffle runs that
-    shuffle first.
+    an iterative fit in one task.  The rows are cached first, so the query
+    behind them (joins included) runs once; only when the cached copy has
+    fewer partitions than cores is it redistributed from the cache, which
+    happens for small inputs alone.
     """
+    cached = df.persist()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist()
+    if cached.rdd.getNumPartitions() >= cores:
+        return cached
+    spread = cached.repartition(cores).persist()
+    spread.count()
+    cached.unpersist()
+    return spread
 
 
 def run_concurrently(tasks: list, parallelism: int = 4) -> list:
