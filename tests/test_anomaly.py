@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 
@@ -112,3 +114,15 @@ def test_approx_floor_quantiles_within_rank_error(spark, request, which):
             assert lo <= hi, (key, col, x)
             want = math.ceil(q * n)
             assert lo - 0.01 * n <= want <= hi + 0.01 * n, (key, col, x, lo, hi, want)
+
+
+def test_day_range_reaches_the_scan(spark, tables):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        anomaly.device_traffic_profile(spark, tables, day_from="20240302", day_to="20240305").explain("formatted")
+    plan = out.getvalue()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("GreaterThanOrEqual(d,20240302)" in p and "LessThanOrEqual(d,20240305)" in p
+                          for p in pushed)
+    schemas = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert schemas and not any(",ua:" in s or "<ua:" in s or "bid_floor" in s for s in schemas)
