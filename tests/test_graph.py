@@ -1,8 +1,10 @@
-"""Graph operators on a six-vertex social graph and the transfer graph against DuckDB."""
+"""Graph operators on a six-vertex social graph and random small graphs, and the transfer graph against DuckDB."""
 
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
@@ -183,3 +185,47 @@ def test_read_edge_list(spark, tmp_path):
     p.write_text("# comment line\n1 2\n2\t3\n  3   1  \nx 4\n5 6 7\n\n4 5\n")
     got = rows_of(read_edge_list(spark, str(p)))
     assert got == [(1, 2), (2, 3), (3, 1), (4, 5)]
+
+
+# Random small graphs: ids 0..6, so self-loops, parallel edges and hubs all occur.
+EDGES = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), max_size=25)
+GRAPH_SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+
+
+def _random_graph(spark, edges):
+    v = spark.createDataFrame([(i,) for i in range(8)], "id bigint")
+    e = spark.createDataFrame(edges, "src bigint, dst bigint").repartition(3)
+    return G.build(v, e)
+
+
+@GRAPH_SETTINGS
+@given(edges=EDGES)
+def test_degrees_and_second_degree_brute_force(spark, edges):
+    g = _random_graph(spark, edges)
+    got = {r["id"]: (r["in_degree"], r["out_degree"], r["degree"]) for r in G.degrees(g).collect()}
+    want = {}
+    for s, d in edges:
+        i, o, _ = want.get(d, (0, 0, 0))
+        want[d] = (i + 1, o, 0)
+        i, o, _ = want.get(s, (0, 0, 0))
+        want[s] = (i, o + 1, 0)
+    assert got == {k: (i, o, i + o) for k, (i, o, _) in want.items()}
+
+    pairs = set(edges)
+    expect = {}
+    for s, m in pairs:
+        for m2, d in pairs:
+            if m == m2 and s != d and (s, d) not in pairs:
+                expect.setdefault((s, d), set()).add(m)
+    got2 = {(r["src"], r["dst"]): r["via"] for r in G.second_degree(g).collect()}
+    assert got2 == {k: len(v) for k, v in expect.items()}
+
+
+@GRAPH_SETTINGS
+@given(edges=EDGES)
+def test_balanced_vertices_brute_force(spark, edges):
+    g = _random_graph(spark, edges)
+    ins = {i: sum(d == i for _, d in edges) for i in range(8)}
+    outs = {i: sum(s == i for s, _ in edges) for i in range(8)}
+    want = {i: ins[i] for i in range(8) if ins[i] == outs[i]}
+    assert {r["id"]: r["degree"] for r in G.balanced_vertices(g).collect()} == want
