@@ -9,7 +9,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_day, epoch_hour
 from quarry.functions.text import first_eight_digits, fingerprint, list_items, split_fields, words
