@@ -229,3 +229,27 @@ def test_balanced_vertices_brute_force(spark, edges):
     outs = {i: sum(s == i for s, _ in edges) for i in range(8)}
     want = {i: ins[i] for i in range(8) if ins[i] == outs[i]}
     assert {r["id"]: r["degree"] for r in G.balanced_vertices(g).collect()} == want
+
+
+@GRAPH_SETTINGS
+@given(edges=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 9)), max_size=25),
+       ages=st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=8, max_size=8))
+def test_messages_and_top_in_neighbour_brute_force(spark, edges, ages):
+    v = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "id bigint, age int")
+    e = spark.createDataFrame(edges, "src bigint, dst bigint, weight int").repartition(3)
+    g = G.build(v, e)
+    net = {r["id"]: (r["value"], r["messages"])
+           for r in G.aggregate_messages(g, -F.col("weight"), F.col("weight")).collect()}
+    want = {}
+    for s, d, w in edges:
+        val, n = want.get(d, (0, 0))
+        want[d] = (val + w, n + 1)
+        val, n = want.get(s, (0, 0))
+        want[s] = (val - w, n + 1)
+    assert net == want
+    got = {r["id"]: r["follower"] for r in G.top_in_neighbour(g, "age").collect()}
+    for i in range(8):
+        ins = {s for s, d, _ in edges if d == i}
+        # Smallest age first, vertices without an age last, then the lowest id.
+        best = min(ins, key=lambda s: (ages[s] is None, ages[s] or 0, s)) if ins else None
+        assert got[i] == best
