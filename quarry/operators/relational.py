@@ -21,7 +21,7 @@ def full_mismatch(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """The whole row with the greatest ``order_by`` per key (``max_by`` on a struct).
+    """The whole row with the greatest ``order_by`` per key (``max_by`` on a struct); nulls rank lowest.
 
     An aggregate, not a window: Spark merges partial maxima map-side, so a key
     with a third of all rows still shuffles one row per task.

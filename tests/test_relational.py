@@ -54,3 +54,17 @@ def test_global_positions_number_rows_in_order(spark, values):
     assert sorted(r["position"] for r in got) == list(range(1, len(values) + 1))
     by_position = [(r["v"], r["id"]) for r in sorted(got, key=lambda r: r["position"])]
     assert by_position == sorted(((v, i) for i, v in enumerate(values)), key=lambda t: (t[0], -t[1]))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 3)), max_size=40))
+def test_latest_per_key_ranks_missing_order_values_lowest(spark, rows):
+    data = [(k, ts, v, f"{ts}:{v}") for k, ts, v in rows]
+    df = spark.createDataFrame(data, "k int, ts int, v int, payload string").repartition(4)
+    got = {r["k"]: r["payload"] for r in latest_per_key(df, ["k"], ["ts", "v"]).collect()}
+    want = {}
+    for k, ts, v, p in data:
+        rank = (ts is not None, ts or 0, v)
+        if k not in want or rank > want[k][0]:
+            want[k] = (rank, p)
+    assert got == {k: p for k, (_, p) in want.items()}
