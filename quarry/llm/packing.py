@@ -30,49 +30,68 @@ END_OF_DOCUMENT = 1
 #: Pieces that one shard holds on average.
 SHARD_PIECES = 50_000
 #: Distinct words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
-#: Longer words are rare and not worth remembering.
-REMEMBERED_BYTES = 64
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
     """Token ids of whole texts for a tokenizer that never joins characters across a space.
 
-    Such a tokenizer gives a text the ids of its space-separated parts in order,
-    so each distinct part is encoded once and looked up afterwards.
+    Such a tokenizer gives a text the ids of its space-separated words in order,
+    so each distinct word is encoded once and looked up afterwards.  It also
+    folds case and keeps letters apart from punctuation, so a word of ASCII
+    letters with a final comma or full stop is put together from both parts.
+    New words are encoded in one text, with a bar after each to tell them apart.
     """
 
+    BAR = b"|"
+    MARKS = (b",", b".")
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def lookup(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the numbered words in a row, and where each word's ids end."""
+        start = self.ends[which]
+        length = self.ends[which + 1] - start
+        ends = np.cumsum(length)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)], ends
+
+    def remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, ends + self.ends[-1])
+
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        parts = {w: (w[:-1].lower(), w[-1:]) if w[-1:] in self.MARKS and w[:-1].isalpha() else (w.lower(),)
+                 for w in words if w.isalpha() or w[:-1].isalpha()}
+        new = sorted({p for own in parts.values() for p in own}.union(words - parts.keys()).difference(self.known))
+        plain = [w for w in new if self.BAR not in w]
+        if plain:
+            ids = self.encode_text(" | ".join([w.decode() for w in plain]) + " |")
+            bars = np.flatnonzero(ids == self.encode_text("|")[0])
+            self.remember(plain, np.delete(ids, bars), bars - np.arange(len(bars)))
+        for word in new:
+            if self.BAR in word:
+                ids = self.encode_text(word.decode())
+                self.remember([word], ids, np.array([len(ids)]))
+        joined = [(w, own) for w, own in parts.items() if w not in self.known]
+        ids, ends = self.lookup(np.array([self.known[p] for _, own in joined for p in own], np.int64))
+        last = np.cumsum([len(own) for _, own in joined], dtype=np.int64) - 1
+        self.remember([w for w, _ in joined], ids, ends[last])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
-        parts = [t.replace(b"\n", b" ").split(b" ") for t in texts]
-        new = list({w for words in parts for w in words}.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch([w.decode() for w in some],
-                                                                     add_special_tokens=False)):
-                self.known[word] = len(self.ids)
-                self.ids.append(np.array(found.ids, dtype="<u4"))
-        lengths = np.fromiter(map(len, self.ids), np.int64, len(self.ids))
-        table = np.concatenate(self.ids) if self.ids else np.zeros(0, "<u4")
-        starts = np.cumsum(lengths) - lengths
-        out = []
-        for words in parts:
-            which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            n = lengths[which]
-            ends = np.cumsum(n)
-            out.append(table[np.arange(ends[-1]) + np.repeat(starts[which] - (ends - n), n)])
-        for word in [w for w in new if len(w) > REMEMBERED_BYTES]:
-            del self.known[word]
-        return out
+        texts = [t.replace(b"\n", b" ").split(b" ") for t in texts]
+        self.learn(set().union(*texts).difference(self.known))
+        return [self.lookup(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0] for words in texts]
 
 
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
