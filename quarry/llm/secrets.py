@@ -143,7 +143,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of secret per document, its spans, and a digest of those of fixed form."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
-    counts = [F.size(F.filter("found", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
     fixed = F.filter("found", lambda x: x.kind != "guess")
-    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(fixed), 256).alias("base_sha256"),
                         written(F.col("found")).alias("spans"))
