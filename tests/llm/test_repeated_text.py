@@ -79,7 +79,7 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
 def test_blocks_do_not_change_the_result(monkeypatch, block):
     draw = random.Random(block)
     texts = ["".join(draw.choice("ab") for _ in range(rt.LENGTH)).encode() for _ in range(8)]
-    rows = sorted(((a, 1, s + draw.choice([b"", b"x"]), 1) for a in range(20) for s in draw.choices(texts, k=draw.randint(1, 12))),
+    rows = sorted(((a, 1, s[1:] + bytes([a]) + draw.choice([b"", b"x"]), 1) for a in range(20) for s in draw.choices(texts, k=draw.randint(1, 12))),
                   key=lambda r: r[0])
     schema = pa.schema([("anchor", pa.int64()), ("lead", pa.int64()), ("string", pa.binary()), ("copies", pa.int64())])
     table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
