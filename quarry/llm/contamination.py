@@ -194,14 +194,15 @@ def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, size: i
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
-                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       block_bytes: int = BLOCK_BYTES, carry: bool = False) -> DataFrame:
     """Benchmark passages in each document: doc_id, n_words, ``spans`` of hit words and the ``items`` they come from.
 
     A window is ``window`` consecutive words of an item; a shorter item is one
     window.  Words are runs of ASCII letters (A-Z count as a-z), digits and
     non-ASCII characters.  A null or empty text has no words and no hits, and
     an item without id or text has no windows.  Each input row gives one row,
-    repeated ones and those without an id too; other columns are ignored.
+    repeated ones and those without an id too; other columns are ignored, or
+    come along in the struct ``document`` with ``carry``.
 
     A benchmark larger than ``block_bytes`` is searched block by block in the
     same pass, and the spans of all blocks are merged.
@@ -210,8 +211,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
     schema = "doc_id {0}, text string, n_words long, spans array<struct<start:bigint,end:bigint>>, items array<string>"
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("spans"),
-                        F.expr("CAST(array() AS array<string>)").alias("items"))
+                        F.expr("CAST(array() AS array<string>)").alias("items"),
+                        *[F.struct(*(docs[c] for c in docs.columns)).alias("document")] * carry)
     schema = schema.format(found.schema["doc_id"].dataType.simpleString())
+    schema += f", document {found.schema['document'].dataType.simpleString()}" * carry
     blocks = [docs.sparkSession.sparkContext.broadcast(Phrases.of(b, window))
               for b in benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)]
 
@@ -233,13 +236,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
                     names[doc].append(phrases.names[item])
                 text = pa.nulls(part.num_rows, pa.string()) if last else part.column(1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), text, pa.array(ends - first), spans_by_document(hit, ends).cast(spans), pa.array(names, items)],
+                    [part.column(0), text, pa.array(ends - first), spans_by_document(hit, ends).cast(spans), pa.array(names, items),
+                     *part.columns[5:]],
                     names=part.schema.names)
         return run
 
     for i, block in enumerate(blocks):
         found = found.mapInArrow(search(block, i == len(blocks) - 1), schema)
-    return found.select("doc_id", "n_words", "spans", F.array_sort(F.array_distinct("items")).alias("items"))
+    return found.select("doc_id", "n_words", "spans", F.array_sort(F.array_distinct("items")).alias("items"),
+                        *["document"] * carry)
 
 
 def hit_words(spans: str = "spans") -> Column:
@@ -251,6 +256,12 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (HIT_RATIO * n_hit >= n_words)
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that are not contaminated."""
+    found = find_contamination(docs, benchmark, id_col=id_col, text_col=text_col, carry=True)
+    return found.where(~is_contaminated(hit_words(), F.col("n_words"))).select("document.*")
+
+
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark overlap of every document, and whether it is enough to call the document contaminated."""
     found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts, slices, spaced_words, texts_of
@@ -226,6 +226,16 @@ def link_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def distinct_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row, with all its columns, of each component: that of the smallest id. Rows without an id stay."""
+    smallest = link_near_duplicates(docs, id_col=id_col, text_col=text_col).where("doc_id = component_id").select(
+        F.col("doc_id").alias("_smallest")).distinct()
+    by_id = Window.partitionBy("_id").orderBy("_id")
+    return (docs.withColumn("_id", F.col(id_col).cast("long")).join(smallest, F.col("_id") == F.col("_smallest"), "left")
+            .where("_id IS NULL OR _smallest IS NOT NULL").withColumn("_copy", F.row_number().over(by_id))
+            .where("_id IS NULL OR _copy = 1").select(*(docs[c] for c in docs.columns)))
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near copies for every document."""
     return link_near_duplicates(read_table(spark, tables_dir, "documents"))

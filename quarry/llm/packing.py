@@ -28,7 +28,7 @@ from quarry.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Pieces that one shard holds on average.
-SHARD_PIECES = 50_000
+SHARD_PIECES = 10_000
 #: Distinct words whose ids a task remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 800_000
 

@@ -82,13 +82,13 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
             score = np.where(own[row, first.ravel()], -np.inf, inner_products(some[row], scaled[first.ravel()]))
             least = score.reshape(first.shape).min(axis=1)
         row, column = np.nonzero((guess + error >= least[:, None] - 1e-6) & ~own)
-        for part in np.array_split(np.arange(len(row)), 1 + len(row) // 100_000):
-            found.append((row[part] + at, column[part], inner_products(queries[row[part] + at], vectors[column[part]])))
-    row, column, score = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[rank < k], column[rank < k], score[rank < k]
+        parts = np.array_split(np.arange(len(row)), 1 + len(row) // 100_000)
+        score = np.concatenate([inner_products(queries[row[p] + at], vectors[column[p]]) for p in parts])
+        order = np.lexsort((ids[column], -score, row))
+        row = row[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + at, column[order][best], score[order][best]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
