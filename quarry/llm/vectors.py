@@ -56,11 +56,14 @@ def estimate(bits: np.ndarray, length: np.ndarray, agreement: np.ndarray, querie
     return turned @ signs.T * scale, spread
 
 
-def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row in double precision, added up in the order of dimensions so that equal vectors score equally."""
-    total = np.zeros(len(a))
-    for i in range(a.shape[1]):
-        total += a[:, i] * b[:, i]
+def inner_products(queries: np.ndarray, row: np.ndarray, vectors: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Products of the chosen pairs, for matrices with a row per dimension.
+
+    They are added up in the order of dimensions, so that equal vectors score equally.
+    """
+    total = np.zeros(len(row))
+    for q, v in zip(queries, vectors):
+        total += q[row] * v[column]
     return total
 
 
@@ -69,21 +72,23 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
     """The k best candidates of each query as (query row, candidate row, score)."""
     bits, length, agreement = code
     found, longest, asked = [], length.max(), queries / lengths(queries)[:, None]
-    scaled = vectors / longest  # estimates are made for lengths up to 1
+    by_dimension = [np.ascontiguousarray(x.T) for x in (queries, vectors, asked, vectors / longest)]
     for at in range(0, len(queries), AT_ONCE):
         some = asked[at:at + AT_ONCE]
         guess, error = estimate(bits, length / longest, agreement, some)
         own = query_ids[at:at + AT_ONCE, None] == ids
         guess[own] = -np.inf
-        least = np.full(len(some), -np.inf)
-        if len(ids) > k:
+        least = floor = np.full(len(some), -np.inf)
+        if len(ids) > k:  # the k best estimates tell which score and which estimate can still matter
             first = np.argpartition(-guess, k, axis=1)[:, :k]
-            row = np.repeat(np.arange(len(some)), k)
-            score = np.where(own[row, first.ravel()], -np.inf, inner_products(some[row], scaled[first.ravel()]))
-            least = score.reshape(first.shape).min(axis=1)
+            row, column = np.repeat(np.arange(len(some)), k), first.ravel()
+            floor, least = (np.where(own[row, column], -np.inf, inner_products(q, row + at, v, column)).reshape(first.shape).min(axis=1)
+                            for q, v in (by_dimension[:2], by_dimension[2:]))
         row, column = np.nonzero((guess + error >= least[:, None] - 1e-6) & ~own)
         parts = np.array_split(np.arange(len(row)), 1 + len(row) // 100_000)
-        score = np.concatenate([inner_products(queries[row[p] + at], vectors[column[p]]) for p in parts])
+        score = np.concatenate([inner_products(by_dimension[0], row[p] + at, by_dimension[1], column[p]) for p in parts])
+        good = score >= floor[row]
+        row, column, score = row[good], column[good], score[good]
         order = np.lexsort((ids[column], -score, row))
         row = row[order]
         best = np.arange(len(row)) - np.searchsorted(row, row) < k
