@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.functions.text import field, fingerprint, first_eight_digits, list_items, split_fields, utf8_bytes
 from quarry.operators.relational import global_positions
-from quarry.sinks.files import overwrite_partitions, spread_over, write_delimited
+from quarry.sinks.files import overwrite_partitions, replace_partition, spread_over, write_delimited
 from quarry.sources.tables import read_table
 
 ACCESS_PREFIX = "/logs/access/collector-a/"
@@ -253,25 +253,37 @@ def log_compaction(spark: SparkSession, tables: str, day=None, block_mb: int = 1
     return plan
 
 
+def _replace_days(rows: DataFrame, lines: DataFrame, path: str) -> None:
+    """Rewrites, in a table partitioned by the day in the path, every day that ``lines`` cover, days without rows too."""
+    day = parse_day(first_eight_digits("path")).alias("day")
+    overwrite_partitions(rows.withColumn("day", day), path, ["day"])
+    without = lines.select(day).where("day IS NOT NULL").distinct().join(
+        rows.select(day).distinct(), "day", "left_anti").collect()  # days, not rows
+    for r in without:
+        replace_partition(rows.where("false"), path, {"day": r["day"]})
+
+
 def access_log_ingest(spark: SparkSession, tables: str, prefix: str = ACCESS_PREFIX,
                       publish_to: str | None = None, quarantine_to: str | None = None) -> DataFrame:
-    """Typed access rows; ``publish_to`` gets them by day, ``quarantine_to`` the unparsed lines."""
-    good, bad = access_rows(lines_under(_lines(spark, tables), prefix))
+    """Typed access rows; ``publish_to`` gets them by day, ``quarantine_to`` the unparsed lines by the day in their path."""
+    lines = lines_under(_lines(spark, tables), prefix)
+    good, bad = access_rows(lines)
     if publish_to:
         overwrite_partitions(good, publish_to, ["day"])
     if quarantine_to:
-        bad.write.mode("overwrite").parquet(quarantine_to)
+        _replace_days(bad, lines, quarantine_to)
     return good
 
 
 def call_record_ingest(spark: SparkSession, tables: str, publish_to: str | None = None,
                        quarantine_to: str | None = None) -> DataFrame:
-    """Typed call records; ``publish_to`` gets them by stat_date, ``quarantine_to`` the malformed lines."""
-    good, bad = call_rows(_lines(spark, tables))
+    """Typed call records; ``publish_to`` gets them by stat_date, ``quarantine_to`` the malformed lines by the day in their path."""
+    lines = _lines(spark, tables)
+    good, bad = call_rows(lines)
     if publish_to:
         overwrite_partitions(good, publish_to, ["stat_date"])
     if quarantine_to:
-        bad.write.mode("overwrite").parquet(quarantine_to)
+        _replace_days(bad, lines_under(lines, CALLS_PREFIX), quarantine_to)
     return good
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.operators.relational import global_positions, latest_per_key
 from quarry.sinks.files import replace_partition
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_if_exists
 
 AGENT_KEY = ["agent_id", "server_code"]
 DATE_DIM_START = dt.date(2016, 1, 1)
@@ -287,15 +287,16 @@ def merge_cells(*cell_sets: DataFrame) -> DataFrame:
     return latest_per_key(union, ["row_key", "family", "qualifier"], ["version", "value"])
 
 
-def upsert_cells(store_path: str, puts: DataFrame, store_exists: bool) -> DataFrame:
+def upsert_cells(store_path: str, puts: DataFrame) -> DataFrame:
     """Append to a cell store only the puts that change a cell; rerunning appends nothing.
 
     The store is a log of cell versions: existing files are never rewritten,
     and reading it through ``merge_cells`` gives the current cells.
     """
     incoming = merge_cells(puts)
-    if store_exists:
-        current = merge_cells(puts.sparkSession.read.parquet(store_path)).select(
+    stored = table_if_exists(puts.sparkSession, store_path)
+    if stored is not None:
+        current = merge_cells(stored).select(
             "row_key", "family", "qualifier", F.col("version").alias("_v"), F.col("value").alias("_val"))
         incoming = incoming.join(current, ["row_key", "family", "qualifier"], "left").where(
             F.col("_v").isNull() | (F.col("version") > F.col("_v"))
@@ -416,12 +417,11 @@ def agent_cells_export(spark: SparkSession, tables: str, day: str | None = None,
     return cells
 
 
-def agent_cells_upsert(spark: SparkSession, tables: str, store: str | None = None,
-                       store_exists: bool = False) -> DataFrame:
+def agent_cells_upsert(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """All snapshots merged into a cell store where the latest put of each cell wins."""
     puts = snapshot_puts(read_table(spark, tables, "agent_days"))
     if store:
-        return upsert_cells(store, puts, store_exists)
+        return upsert_cells(store, puts)
     return merge_cells(puts)
 
 

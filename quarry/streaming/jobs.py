@@ -4,22 +4,22 @@ Each job builds a streaming plan from ``transforms``, writes it through a
 retry-safe sink, and (by default) runs it with ``availableNow`` so that it
 processes everything stored and stops; pass ``trigger`` to keep it running.
 The returned DataFrame is the state the sink holds afterwards.  Checkpoints
-and sink folders default to fresh folders under ``spark.checkpoint.dir``;
-pass fixed ones to resume a job after a stop or failure.
+default to fresh folders under ``spark.checkpoint.dir``, and a job's result lies
+beside its checkpoint, so passing the same ``checkpoint`` again is enough to
+resume a job after a stop or failure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.storage import new_work_dir
 from quarry.streaming import transforms as T
-from quarry.streaming.sinks import BatchAuditLog, HashCountSink, KeyValueSink, TotalsLog, fan_out
+from quarry.streaming.sinks import BatchLog, HashCountSink, KeyValueSink, TotalsLog, fan_out
 from quarry.streaming.sources import replay_records, replay_table
 
 
@@ -40,12 +40,18 @@ def drain(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
+def _folders(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
+    """Checkpoint and result folder of a job; the result's default follows from the checkpoint."""
+    checkpoint = (checkpoint or f"{new_work_dir(spark, name)}/checkpoint").rstrip("/")
+    return checkpoint, output or f"{checkpoint}-result"
+
+
 def _totals(spark: SparkSession, stream: DataFrame, keys: list[str], name: str, checkpoint: str | None,
             output: str | None, trigger: str | None, extra_sink=None) -> DataFrame:
-    root = new_work_dir(spark, name)
-    log = TotalsLog(output or f"{root}/totals", keys)
+    checkpoint, output = _folders(spark, name, checkpoint, output)
+    log = TotalsLog(output, keys)
     sink = fan_out(log, extra_sink) if extra_sink else log
-    q = start(stream, sink, checkpoint or f"{root}/checkpoint", trigger=trigger, name=None)
+    q = start(stream, sink, checkpoint, trigger=trigger, name=None)
     if trigger is None:
         drain(q)
     return log.state(spark, stream.schema)
@@ -122,12 +128,27 @@ def stream_sliding_count(spark: SparkSession, tables: str, size: str = "10 secon
                    trigger)
 
 
-def stream_expiring_count(spark: SparkSession, tables: str, ttl: str = "1 minute", lateness: str = "1 day",
-                          checkpoint: str | None = None, output: str | None = None,
-                          trigger: str | None = None) -> DataFrame:
-    """Per-key counts in event-time windows whose state is dropped once the watermark passes them."""
-    counts = T.windowed_key_counts(replay_records(spark, tables), ttl, lateness)
-    return _totals(spark, counts, ["key", "window_start"], "expiring-count", checkpoint, output, trigger)
+def _per_batch(spark: SparkSession, records: DataFrame, rows: Callable[[DataFrame], DataFrame], name: str,
+               checkpoint: str | None, output: str | None, trigger: str | None) -> DataFrame:
+    """``rows`` of every micro-batch so far; the stream itself holds no state."""
+    checkpoint, output = _folders(spark, name, checkpoint, output)
+    log = BatchLog(output, rows)
+    q = start(records, log, checkpoint, mode="append", trigger=trigger)
+    if trigger is None:
+        drain(q)
+    return log.read(spark, rows(records).schema)
+
+
+def stream_expiring_count(spark: SparkSession, tables: str, ttl: str = "1 minute", checkpoint: str | None = None,
+                          output: str | None = None, trigger: str | None = None) -> DataFrame:
+    """Per-key counts in event-time windows.
+
+    Each micro-batch stores its own counts and reading adds them up, so no
+    window is held in memory and a record counts however late it comes.
+    """
+    counts = _per_batch(spark, replay_records(spark, tables), lambda r: T.windowed_key_counts(r, ttl), "expiring-count",
+                        checkpoint, output, trigger)
+    return counts.groupBy("key", "window_start").agg(F.sum("count").alias("count"))
 
 
 def stream_tumbling_ip_rank(spark: SparkSession, tables: str, size: str = "20 seconds",
@@ -150,17 +171,8 @@ def stream_running_total(spark: SparkSession, tables: str, checkpoint: str | Non
 def stream_offset_audit(spark: SparkSession, tables: str, checkpoint: str | None = None, output: str | None = None,
                         max_files_per_trigger: int | None = None, trigger: str | None = None) -> DataFrame:
     """Offset ranges consumed per topic partition; one audit row per batch and partition is kept."""
-    root = new_work_dir(spark, "offset-audit")
-    audit = BatchAuditLog(output or f"{root}/audit", T.offset_ranges)
-    q = start(replay_records(spark, tables, max_files_per_trigger=max_files_per_trigger), audit,
-              checkpoint or f"{root}/checkpoint", mode="append", trigger=trigger)
-    if trigger is None:
-        drain(q)
-    try:
-        rows = audit.read(spark)
-    except AnalysisException:
-        return spark.createDataFrame([], "topic string, partition int, first_offset bigint, end_offset bigint, "
-                                         "records bigint")
+    rows = _per_batch(spark, replay_records(spark, tables, max_files_per_trigger=max_files_per_trigger), T.offset_ranges,
+                      "offset-audit", checkpoint, output, trigger)
     return rows.groupBy("topic", "partition").agg(F.min("first_offset").alias("first_offset"),
                                                   F.max("end_offset").alias("end_offset"),
                                                   F.sum("records").alias("records"))
@@ -173,11 +185,10 @@ def server_log_ingest(spark: SparkSession, tables: str, table: str | None = None
     The file sink commits each batch in its metadata log together with the
     checkpoint, so a restarted job neither loses nor repeats records.
     """
-    root = new_work_dir(spark, "server-log-ingest")
-    out = table or f"{root}/table"
+    checkpoint, out = _folders(spark, "server-log-ingest", checkpoint, table)
     rows = T.server_log_rows(replay_records(spark, tables))
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("target_day")
-         .option("path", out).option("checkpointLocation", checkpoint or f"{root}/checkpoint"))
+         .option("path", out).option("checkpointLocation", checkpoint))
     q = w.trigger(availableNow=True).start() if trigger is None else w.trigger(processingTime=trigger).start()
     if trigger is None:
         drain(q)

@@ -7,9 +7,6 @@ so running a batch twice leaves the same result as running it once.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -39,63 +36,21 @@ class TotalsLog:
         return latest_per_key(log.select(*cols, "batch_id"), self.keys, ["batch_id"]).select(*cols)
 
 
-class BatchAuditLog:
-    """Appends one set of rows per micro-batch, replacing that batch's rows on a retry."""
+class BatchLog:
+    """Keeps the rows that ``rows`` makes of each micro-batch, replacing a batch's rows on a retry."""
 
     def __init__(self, path: str, rows: Callable[[DataFrame], DataFrame]):
         self.path = path.rstrip("/")
         self.rows = rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{self.path}/batch={batch_id}")
+        self.rows(batch).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
-
-class JsonLinesStore:
-    """A key-value store client backed by JSON-lines files, for tests and dry runs.
-
-    It has the pipeline surface the sinks use (``hset``, ``set``, ``execute``);
-    a Redis pipeline from ``redis.Redis(...).pipeline()`` has the same methods.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self.ops: list = []
-
-    def hset(self, name: str, key: str, value: str) -> None:
-        self.ops.append(["hset", name, key, value])
-
-    def set(self, name: str, value: str) -> None:
-        self.ops.append(["set", name, value])
-
-    def execute(self) -> None:
-        if self.ops:
-            os.makedirs(self.folder, exist_ok=True)
-            with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.jsonl"), "w") as f:
-                for op in self.ops:
-                    f.write(json.dumps(op) + "\n")
-        self.ops = []
-
-    @staticmethod
-    def replay(folder: str) -> tuple[dict, dict]:
-        """Hashes and strings after applying every written operation in file order."""
-        hashes: dict = {}
-        strings: dict = {}
-        if not os.path.isdir(folder):
-            return hashes, strings
-        files = sorted(os.listdir(folder), key=lambda f: os.path.getmtime(os.path.join(folder, f)))
-        for name in files:
-            with open(os.path.join(folder, name)) as f:
-                for line in f:
-                    op = json.loads(line)
-                    if op[0] == "hset":
-                        hashes.setdefault(op[1], {})[op[2]] = op[3]
-                    else:
-                        strings[op[1]] = op[2]
-        return hashes, strings
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        try:
+            return spark.read.parquet(self.path).select(*schema.names)
+        except AnalysisException:  # nothing written yet
+            return spark.createDataFrame([], schema)
 
 
 def _write_partitions(rows: DataFrame, client_factory: Callable[[], object], kind: str, batch_size: int) -> None:
@@ -114,9 +69,14 @@ def _write_partitions(rows: DataFrame, client_factory: Callable[[], object], kin
     rows.foreachPartition(push)
 
 
+NO_TYPE = "(none)"
+
+
 class HashCountSink:
     """Upserts hash ``<prefix><yyyy-MM-dd>``, field ``<type>``, value ``<now_ms>:<count>`` per row.
 
+    A missing type has the field ``NO_TYPE``, apart from that of an empty one.
+
     Counts are running totals, so a replayed batch sets the same values again.
     """
 
@@ -128,7 +88,7 @@ class HashCountSink:
     def rows(self, batch: DataFrame) -> DataFrame:
         day = F.coalesce(F.date_format("target_day", "yyyy-MM-dd"), F.lit("unknown"))
         return batch.select(F.concat(F.lit(self.prefix), day).alias("name"),
-                            F.coalesce("type", F.lit("")).alias("field"),
+                            F.coalesce("type", F.lit(NO_TYPE)).alias("field"),
                             F.concat(F.unix_millis(F.current_timestamp()).cast("string"), F.lit(":"),
                                      F.col("count").cast("string")).alias("value"))
 

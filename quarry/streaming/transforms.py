@@ -86,16 +86,10 @@ def sliding_word_counts(words: DataFrame, size: str = "10 seconds", slide: str =
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
-def windowed_key_counts(records: DataFrame, ttl: str = "1 minute", lateness: str | None = "1 day") -> DataFrame:
-    """Counts per record key in tumbling event-time windows.
-
-    With a watermark, a window's state is dropped once the watermark passes
-    its end, after every record within ``lateness`` has been counted.
-    """
-    r = records.select(F.col("key").cast("string").alias("key"), "timestamp")
-    if lateness:
-        r = r.withWatermark("timestamp", lateness)
-    return r.groupBy("key", F.window("timestamp", ttl).alias("w")).agg(F.count(F.lit(1)).alias("count")) \
+def windowed_key_counts(records: DataFrame, ttl: str = "1 minute") -> DataFrame:
+    """Counts per record key in tumbling event-time windows."""
+    r = records.select(F.col("key").cast("string").alias("key"), F.window("timestamp", ttl).alias("w"))
+    return r.groupBy("key", "w").agg(F.count(F.lit(1)).alias("count")) \
         .select("key", F.col("w.start").alias("window_start"), "count")
 
 

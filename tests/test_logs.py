@@ -61,6 +61,25 @@ def test_ingest_partitions_and_quarantine(spark, tables, tmp_path):
     assert spark.read.parquet(out2).count() + spark.read.parquet(bad2).count() == total2
 
 
+@pytest.mark.parametrize("job,prefix", [(logs.call_record_ingest, logs.CALLS_PREFIX), (logs.access_log_ingest, logs.ACCESS_PREFIX)])
+def test_each_day_replaces_only_its_own_quarantine(spark, tmp_path, job, prefix):
+    def ingest(run, *rows):
+        folder = str(tmp_path / str(run))
+        spark.createDataFrame([(f"{prefix}{day}/a.log", line) for day, line in rows], "path string, line string") \
+            .write.parquet(f"{folder}/log_lines.parquet")
+        job(spark, folder, quarantine_to=bad)
+        return sorted((str(r.day), r.line) for r in spark.read.parquet(bad).collect())
+
+    bad = str(tmp_path / "bad")
+    good = '1.2.3.4 - - [01/Mar/2024:00:00:00 +0000] "GET /" 200 1 "-" "-"' if job is logs.access_log_ingest else \
+        "|".join(["r", "20240301", "s", "1", "t", "a", "b", "", "", "", "2024-03-01 00:00:00", "2024-03-01 00:00:01", "1", *["x"] * 12])
+    first = ingest(1, ("20240301", "bad 1"), ("20240302", good))
+    both = ingest(2, ("20240302", "bad 2"))
+    assert first == [("2024-03-01", "bad 1")] and both == [*first, ("2024-03-02", "bad 2")]
+    assert ingest(3, ("20240301", "bad 1")) == both
+    assert ingest(4, ("20240302", good)) == first
+
+
 def test_slot_routing_writes_each_line_once(spark, tables, tmp_path):
     out = str(tmp_path / "slots")
     counts = {(r["day"], r["slot"]): r["lines"] for r in logs.call_slot_routing(spark, tables, publish_to=out).collect()}

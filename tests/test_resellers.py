@@ -61,9 +61,9 @@ def test_group_churn_rule(spark):
 
 def test_cell_upsert_is_idempotent(spark, tables, tmp_path):
     store = str(tmp_path / "cells")
-    first = r.agent_cells_upsert(spark, tables, store=store, store_exists=False)
+    first = r.agent_cells_upsert(spark, tables, store=store)
     n_files = len(list((tmp_path / "cells").glob("*.parquet")))
-    again = r.agent_cells_upsert(spark, tables, store=store, store_exists=True)
+    again = r.agent_cells_upsert(spark, tables, store=store)
     assert sorted(first.collect()) == sorted(again.collect())
     assert spark.read.parquet(store).count() == first.count()
     assert len(list((tmp_path / "cells").glob("*.parquet"))) >= n_files

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.streaming import jobs
-from quarry.streaming.sinks import JsonLinesStore
+from quarry.streaming.sinks import NO_TYPE
 from tests.conftest import assert_same, rows_of
+from tests.stores import JsonLinesStore
 
 CASES = [
     (jobs.stream_daily_type_count, jobs.STREAM_DAILY_TYPE_COUNT_SQL),
@@ -54,6 +55,19 @@ def _split_copy(spark, tables, out_dir, parts=3):
     return folder
 
 
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] is not jobs.daily_message_counts and c[0] not in (
+    jobs.stream_tumbling_ip_rank, jobs.stream_running_total)], ids=lambda c: getattr(c, "__name__", ""))
+def test_checkpoint_alone_resumes_a_job_and_late_records_count(spark, tables, tmp_path, job, sql):
+    folder = _split_copy(spark, tables, str(tmp_path / "src"), parts=2)
+    live = tmp_path / "live" / "stream_records.parquet"
+    os.makedirs(live)
+    for name in [*sorted(os.listdir(folder), reverse=True), None]:  # newest records first, then a run without new ones
+        if name:
+            shutil.copy(os.path.join(folder, name), live / name)
+        result = job(spark, str(tmp_path / "live"), checkpoint=str(tmp_path / "checkpoint"))
+    assert_same(result, tables, sql)
+
+
 def test_restart_gives_no_loss_or_double_count(spark, tables, tmp_path):
     src = str(tmp_path / "src")
     folder = _split_copy(spark, tables, src)
@@ -79,7 +93,7 @@ def test_hash_sink_holds_totals(spark, tables, tmp_path):
     hashes, _ = JsonLinesStore.replay(store)
     for (typ, day), n in counts.items():
         name = "type_count_" + (day.strftime("%Y-%m-%d") if day else "unknown")
-        assert hashes[name][typ or ""].split(":")[1] == str(n)
+        assert hashes[name][NO_TYPE if typ is None else typ].split(":")[1] == str(n)
 
 
 def test_key_value_sink(spark, tables, tmp_path):
