@@ -61,6 +61,12 @@ def threshold_f1_curve(spark: SparkSession, tables: str, save_to: str | None = N
     return curve
 
 
+def click_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """ROC curve of the click model on held-out impressions."""
+    model, test = fit_click_model(spark, tables)
+    return M.roc_curve(M.click_scores(model, test))
+
+
 def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy, ROC and PR areas of four classifiers on raw and scaled-with-category features."""
     imp = read_table(spark, tables, "ad_impressions")
@@ -178,6 +184,16 @@ def als_recommend_users(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     return M.top_k(model.recommendForAllItems(k), "item_id", "user_id")
 
 
+def popular_items_page(spark: SparkSession, tables: str, skip: int = 10, k: int = 10) -> DataFrame:
+    """Items ``skip + 1`` to ``skip + k`` of the chart by number of ratings, with titles."""
+    chart = M.counting_ratings(read_table(spark, tables, "ratings")).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    order = [F.desc("ratings"), F.asc("item_id")]
+    page = chart.orderBy(*order).offset(skip).limit(k).withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + skip).cast("int"))
+    return page.join(read_table(spark, tables, "titles").select("item_id", "title"), "item_id", "left").select(
+        "rank", "item_id", "title", "ratings", "mean_rating")
+
+
 def similar_items(spark: SparkSession, tables: str, item: int | None = None, k: int = 10) -> DataFrame:
     """The ``k`` items whose learned factors are closest in cosine to one item, with titles."""
     ratings = _ratings(spark, tables)
@@ -199,17 +215,20 @@ def similar_items(spark: SparkSession, tables: str, item: int | None = None, k:
 
 
 def rating_prediction_error(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out MSE and RMSE of rating predictions against a mean-rating baseline."""
+    """Held-out MSE and RMSE of rating predictions against a mean-rating baseline, with the error on training rows."""
     ratings = _ratings(spark, tables)
     is_test = F.pmod(F.col("user_id") + F.col("item_id"), F.lit(5)) == 0
     train, test = ratings.where(~is_test), ratings.where(is_test)
     model = M.fit_als(train)
-    pred = model.transform(test).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+    pred, fitted = (model.transform(rows).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+                    for rows in (test, train))
+    train_rmse = fitted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     mean = train.agg(F.avg("rating")).first()[0]
     return pred.agg(F.count(F.lit(1)).alias("test_rows"),
                     F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("mse"),
                     F.avg((F.lit(mean) - F.col("rating")) ** 2).alias("base")).select(
-        "test_rows", "mse", F.sqrt("mse").alias("rmse"), F.sqrt("base").alias("baseline_rmse"))
+        "test_rows", "mse", F.sqrt("mse").alias("rmse"), F.sqrt("base").alias("baseline_rmse"),
+        F.lit(train_rmse).cast("double").alias("train_rmse"))
 
 
 # ---------------------------------------------------------------- embeddings
@@ -343,3 +362,11 @@ g AS (SELECT doc_id, toks[i] || ' ' || toks[i + 1] AS bigram FROM t, range(1, 10
 d AS (SELECT doc_id, bigram, count(*) AS n FROM g GROUP BY ALL)
 SELECT bigram, count(*) AS docs, sum(n) AS occurrences FROM d GROUP BY bigram HAVING count(*) >= 2
 """
+
+POPULAR_ITEMS_PAGE_SQL = """
+WITH r AS (SELECT user_id, item_id, arg_max(rating, (ts, rating)) AS rating FROM ratings GROUP BY ALL),
+c AS (SELECT item_id, count(*) AS ratings, avg(rating) AS mean_rating,
+             row_number() OVER (ORDER BY count(*) DESC, item_id) AS rank FROM r GROUP BY item_id)
+SELECT CAST(rank AS INTEGER) AS rank, item_id, title, ratings, mean_rating FROM c LEFT JOIN titles USING (item_id)
+WHERE rank BETWEEN 11 AND 20
+"""

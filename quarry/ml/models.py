@@ -7,6 +7,7 @@ model is a ``PipelineModel`` that can be saved and reloaded for scoring.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import running_totals
+
 CLICK_CATEGORICAL = ["site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category", "device_id",
                      "device_ip", "device_model"]
 CLICK_NUMERIC = ["device_type", "device_conn_type", "c14", "c15", "c16", "c17", "c18", "c19", "c20", "c21"]
@@ -117,6 +120,19 @@ def threshold_curve(scores: DataFrame, label: str = "click", score: str = "proba
     return m.withColumn("is_best", F.row_number().over(best) == 1)
 
 
+def roc_curve(scores: DataFrame, label: str = "click", score: str = "probability") -> DataFrame:
+    """True and false positives and their rates from each distinct score on, and the curve's start at infinity."""
+    per = scores.groupBy(F.col(score).alias("threshold")).agg(F.count_if(F.col(label) == 1).alias("true_positives"),
+                                                              F.count_if(F.col(label) == 0).alias("false_positives"))
+    start = scores.sparkSession.createDataFrame([(math.inf, 0, 0)], per.schema)
+    curve = running_totals(per, F.desc("threshold"), ["true_positives", "false_positives"]).unionByName(start)
+    total = curve.agg(F.max("true_positives").alias("all_true"), F.max("false_positives").alias("all_false"))
+    rate = lambda n, total: F.when(F.col("threshold") == math.inf, 0.0).when(F.col(total) > 0, F.col(n) / F.col(total))
+    return curve.crossJoin(F.broadcast(total)).select(  # one row of totals
+        "threshold", "true_positives", "false_positives", rate("true_positives", "all_true").alias("tpr"),
+        rate("false_positives", "all_false").alias("fpr"))
+
+
 # ---------------------------------------------------------------- classifier comparison
 
 def compare_classifiers(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -274,12 +290,13 @@ def top_k(recs: DataFrame, key: str, other: str) -> DataFrame:
 
 
 def cosine_to(factors: DataFrame, target: list[float]) -> F.Column:
-    """Cosine similarity of each ``features`` array to one target vector."""
+    """Cosine similarity of each ``features`` array to one target vector, within [-1, 1]."""
     t = F.array(*[F.lit(float(x)) for x in target])
-    dot = F.aggregate(F.zip_with("features", t, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    norm = F.sqrt(F.aggregate(F.transform("features", lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x))
+    features = F.col("features").cast("array<double>")
+    dot = F.aggregate(F.zip_with(features, t, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    norm = F.sqrt(F.aggregate(F.transform(features, lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x))
     tnorm = sum(float(x) * float(x) for x in target) ** 0.5
-    return F.when((norm > 0) & F.lit(tnorm > 0), dot / (norm * F.lit(tnorm)))
+    return F.when((norm > 0) & F.lit(tnorm > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / (norm * F.lit(tnorm)))))
 
 
 # ---------------------------------------------------------------- vectors

@@ -65,13 +65,10 @@ def all_degrees(g: Graph) -> DataFrame:
 
 def max_degrees(g: Graph) -> DataFrame:
     """The top vertex for in, out and total degree, lowest id on ties."""
-    d = degrees(g)
-    rows = None
-    for kind, col in (("in", "in_degree"), ("out", "out_degree"), ("total", "degree")):
-        best = d.agg(F.max_by(F.struct("id", col), F.struct(col, -F.col("id"))).alias("b")).where(F.col("b").isNotNull())
-        part = best.select(F.lit(kind).alias("kind"), F.col("b.id").alias("id"), F.col(f"b.{col}").alias("degree"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    kinds = {"in": "in_degree", "out": "out_degree", "total": "degree"}
+    best = degrees(g).agg(*[F.max_by(F.struct(F.lit(kind).alias("kind"), "id", F.col(c).alias("degree")), F.struct(c, -F.col("id"))).alias(kind)
+                            for kind, c in kinds.items()])
+    return best.select(F.explode(F.array_compact(F.array(*kinds))).alias("b")).select("b.*")
 
 
 def balanced_vertices(g: Graph) -> DataFrame:
@@ -162,7 +159,7 @@ def shortest_paths(g: Graph, source, weight: str = "weight", max_iter: int = 100
     ``GraphIterationLimit`` instead of returning partial distances.
     """
     spark = g.edges.sparkSession
-    e = g.edges.groupBy("src", "dst").agg(F.min(F.col(weight).cast("double")).alias("w"))
+    e = cut_lineage(g.edges.groupBy("src", "dst").agg(F.min(F.col(weight).cast("double")).alias("w")))
     dist = spark.createDataFrame([(source, 0.0)], "id bigint, dist double")
     frontier = dist
     for i in range(max_iter):
@@ -191,7 +188,7 @@ def depth(g: Graph, max_iter: int | None = None) -> DataFrame:
     in-neighbours have depths below k.  Vertices left over when no layer can be
     peeled lie on or behind a cycle, and ``CycleError`` is raised.
     """
-    e = g.edges.select("src", "dst").distinct()
+    e = cut_lineage(g.edges.select("src", "dst").distinct())
     indeg = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("left"))
     remaining = cut_lineage(g.vertices.select("id").join(indeg, "id", "left")
                             .select("id", F.coalesce("left", F.lit(0)).alias("left")))

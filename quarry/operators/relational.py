@@ -7,9 +7,11 @@ audits, per-key latest rows, running paths and global positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.storage import cut_lineage
+
 
 def full_mismatch(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Keys present on exactly one side, with ``side`` = 'left' or 'right'."""
@@ -52,9 +54,20 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position") ->
     return ordered.select((F.col("_start") + F.col("_local") + 1).cast("bigint").alias(name), *df.columns)
 
 
-def running_path(hops: DataFrame, keys: list[str], src: str, dst: str, order: list[str],
-                 sep: str = "->") -> DataFrame:
-    """Per key, the path so far at each hop: the first hop's source, then every destination."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return hops.withColumn(
-        "path", F.concat_ws(sep, F.concat(F.array(F.first(src).over(w)), F.collect_list(dst).over(w))))
+def running_totals(df: DataFrame, order: Column, columns: list[str]) -> DataFrame:
+    """Replaces each of ``columns`` by its sum up to the row, in the given order of distinct values.
+
+    Rows are sorted into ranges; one row of sums per range gives each range
+    its start, so no task sees more than its range.
+    """
+    parts = cut_lineage(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    sums = sorted(map(tuple, parts.groupBy("_part").agg(*[F.sum(c) for c in columns]).collect()))
+    starts, total = [], [0] * len(columns)
+    for part, *own in sums:
+        starts.append((part, *total))
+        total = [a + b for a, b in zip(total, own)]
+    names = [f"_start_{c}" for c in columns]
+    starts = df.sparkSession.createDataFrame(starts, ", ".join(["_part int", *(f"{n} bigint" for n in names)]))
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.join(F.broadcast(starts), "_part").select(
+        *[(F.sum(c).over(so_far) + F.col(f"_start_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import epoch_day, epoch_hour
 from quarry.sinks.files import replace_partition, write_gzip, write_lines
 from quarry.sources.tables import read_table
+from quarry.storage import cut_lineage
 
 DEVICE_FEATURES = ["ipcount", "vcount", "ipmax", "vcountmax", "vdays", "vdaymean", "vipmean",
                    "hour_count", "ipdaymean"]
@@ -68,13 +69,14 @@ def device_profile(requests: DataFrame) -> DataFrame:
     # One row per (device, day, ip): the only level that has to see raw rows.
     cell = requests.groupBy("device", "day", "ip").agg(
         F.count(F.lit(1)).alias("n"), F.bit_or(_hour_bit()).alias("mask"))
-    per_day = cell.groupBy("device", "day").agg(
-        F.sum("n").alias("n"), F.count("ip").alias("ips"), F.bit_or("mask").alias("mask"))
-    days = per_day.groupBy("device").agg(
-        F.sum("n").alias("vcount"), F.max("ips").alias("ipmax"), F.max("n").alias("vcountmax"),
-        F.count(F.lit(1)).alias("vdays"), F.bit_count(F.bit_or("mask")).cast("bigint").alias("hour_count"))
-    ips = cell.groupBy("device").agg(F.count_distinct("ip").alias("ipcount"))
-    prof = days.join(ips, "device")
+    # Totals per device and day, and per device and IP, from one pass over the cells.
+    both = cell.groupingSets([["device", "day"], ["device", "ip"]], "device", "day", "ip").agg(
+        F.grouping("ip").alias("is_day"), F.sum("n").alias("n"), F.count("ip").alias("ips"), F.bit_or("mask").alias("mask"))
+    day = lambda c: F.when(F.col("is_day") == 1, F.col(c))
+    prof = both.groupBy("device").agg(
+        F.sum(day("n")).alias("vcount"), F.max(day("ips")).alias("ipmax"), F.max(day("n")).alias("vcountmax"),
+        F.sum("is_day").cast("bigint").alias("vdays"), F.bit_count(F.bit_or("mask")).cast("bigint").alias("hour_count"),
+        F.count_if((F.col("is_day") == 0) & (F.col("ips") > 0)).alias("ipcount"))
     return prof.select(
         "device", "ipcount", "vcount", "ipmax", "vcountmax", "vdays",
         ratio2("vcount", "vdays").alias("vdaymean"),
@@ -88,14 +90,13 @@ def ip_profile(requests: DataFrame) -> DataFrame:
     req = requests.where(F.col("ip").isNotNull())
     cell = req.groupBy("ip", "day", "device").agg(
         F.count(F.lit(1)).alias("n"), F.bit_or(_hour_bit()).alias("mask"))
-    per_day = cell.groupBy("ip", "day").agg(F.sum("n").alias("n"), F.bit_or("mask").alias("mask"))
-    days = per_day.groupBy("ip").agg(
-        F.sum("n").alias("vcount"), F.max("n").alias("vcountmax"),
-        F.count(F.lit(1)).alias("vdays"), F.bit_or("mask").alias("hour_mask"))
-    devices = cell.groupBy("ip").agg(F.count_distinct("device").alias("idfacount"))
-    return days.join(devices, "ip").select(
-        "ip", "idfacount", "vcount", "vcountmax", "vdays",
-        ratio2("vcount", "vdays").alias("vdaymean"), "hour_mask")
+    both = cell.groupingSets([["ip", "day"], ["ip", "device"]], "ip", "day", "device").agg(
+        F.grouping("device").alias("is_day"), F.sum("n").alias("n"), F.bit_or("mask").alias("mask"))
+    day_n = F.when(F.col("is_day") == 1, F.col("n"))
+    return both.groupBy("ip").agg(
+        F.sum(day_n).alias("vcount"), F.max(day_n).alias("vcountmax"), F.sum("is_day").cast("bigint").alias("vdays"),
+        F.bit_or("mask").alias("hour_mask"), F.count_if(F.col("is_day") == 0).alias("idfacount")).select(
+        "ip", "idfacount", "vcount", "vcountmax", "vdays", ratio2("vcount", "vdays").alias("vdaymean"), "hour_mask")
 
 
 def fit_moments(profile: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
@@ -115,7 +116,9 @@ def gaussian_scores(profile: DataFrame, key: str, features: list[str]) -> DataFr
     """``log_score`` = sum of log Gaussian densities, ``probability`` = its exp.
 
     Features with zero (or undefined) variance are left out, as are null values.
+    The profile is materialised, so that the fit and the scores share one computation of it.
     """
+    profile = cut_lineage(profile)
     moments = fit_moments(profile, features)
     terms = []
     for f, (mean, var) in moments.items():
@@ -282,10 +285,9 @@ def traffic_blocklist_daily(spark: SparkSession, tables: str, day_from: str | No
     partition or day folder under that root.
     """
     req = _requests(spark, tables, day_from, day_to)
-    dev_prof = device_profile(req).persist()
-    ip_prof = ip_profile(req).persist()
-    dev_scores = gaussian_scores(dev_prof, "device", DEVICE_FEATURES).persist()
-    ip_scores = gaussian_scores(ip_prof, "ip", IP_FEATURES).persist()
+    dev_prof, ip_prof = cut_lineage(device_profile(req)), cut_lineage(ip_profile(req))
+    dev_scores = gaussian_scores(dev_prof, "device", DEVICE_FEATURES)
+    ip_scores = gaussian_scores(ip_prof, "ip", IP_FEATURES)
     scored = score_blocklist(dev_scores, ip_scores)
     ruled = rule_blocklist(ip_prof, dev_prof)
     if publish_to:

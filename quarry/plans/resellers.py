@@ -13,14 +13,16 @@ final per-server grouping only move per-agent rows, never raw facts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.operators.relational import global_positions, latest_per_key
-from quarry.sinks.files import replace_partition
+from quarry.sinks.files import overwrite_partitions, partition_path, replace_partition
 from quarry.sources.tables import read_table, table_if_exists
+from quarry.storage import new_work_dir
 
 AGENT_KEY = ["agent_id", "server_code"]
 DATE_DIM_START = dt.date(2016, 1, 1)
@@ -169,6 +171,35 @@ def detail_fact(snapshot: DataFrame, orders: DataFrame, ledger: DataFrame, day:
         F.coalesce(F.col("orders"), z).alias("order_count"), F.coalesce(F.col("moves"), z).alias("charge_count"))
 
 
+def activity_by_day(snapshot: DataFrame, orders: DataFrame, ledger: DataFrame, day: str) -> DataFrame:
+    """Paid orders and card movements of every agent on every day that has any."""
+    z = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    paid = paid_order_rows(orders, day).select(*AGENT_KEY, "target_day", one.alias("order_count"), "money", "cards",
+                                               z.alias("charge_count"), z.alias("moved_cards"))
+    moved = ledger.select(*AGENT_KEY, "target_day", z.alias("order_count"), z.alias("money"), z.alias("cards"),
+                          one.alias("charge_count"), F.col("card_num").alias("moved_cards"))
+    rows = paid.unionByName(moved).join(snapshot.select(*AGENT_KEY).distinct(), AGENT_KEY, "left_semi")
+    dim = (F.datediff(parse_day("target_day"), F.lit(DATE_DIM_START)) + 1).cast("int").alias("date_dim_id")
+    sums = [F.coalesce(F.sum(c), z).cast("bigint").alias(c) for c in ("order_count", "money", "cards", "charge_count", "moved_cards")]
+    return rows.groupBy(dim, "target_day", *AGENT_KEY).agg(*sums)
+
+
+def fact_mismatches(fact: DataFrame, snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Transferring agents that only the stored detail fact or only its recomputation has."""
+    now = _ledger_facts(ledger).join(snapshot.select(*AGENT_KEY).distinct(), AGENT_KEY, "left_semi")
+    return fact.where(F.col("charge_count") > 0).select(*AGENT_KEY, F.col("charge_count").alias("stored_count")).join(
+        now.select(*AGENT_KEY, F.col("moves").alias("recomputed_count")), AGENT_KEY, "full").where(
+        F.col("stored_count").isNull() | F.col("recomputed_count").isNull())
+
+
+def kpi_report(**periods: DataFrame) -> DataFrame:
+    """KPI tables with a row per server as rows (server_code, period, measure, value)."""
+    parts = [kpis.select("server_code", F.lit(period).alias("period"), *[F.col(c).cast("bigint") for c in kpis.columns[1:]])
+             .unpivot(["server_code", "period"], kpis.columns[1:], "measure", "value") for period, kpis in periods.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def region_kpis(detail: DataFrame, day: str) -> DataFrame:
     """New and cumulative agent counts per server, creator type and region."""
     d = F.lit(_day(day))
@@ -408,6 +439,45 @@ def group_churn_job(spark: SparkSession, tables: str, as_of: dt.date | None = No
                        as_of, horizon)
 
 
+def agent_activity_by_day(spark: SparkSession, tables: str, day: str | None = None,
+                          publish_to: str | None = None) -> DataFrame:
+    """Daily activity fact per agent; ``publish_to`` gets it by ``date_dim_id``, replacing the days it holds."""
+    i = _Inputs(spark, tables, day)
+    fact = activity_by_day(i.snapshot, i.orders, i.ledger, i.day)
+    if publish_to:
+        overwrite_partitions(fact, publish_to, ["date_dim_id"])
+    return fact
+
+
+def agent_fact_audit(spark: SparkSession, tables: str, day: str | None = None, fact_day: str | None = None,
+                     facts: str | None = None) -> DataFrame:
+    """Transferring agents on one side only: the stored fact of ``fact_day`` (default a week before) or ``day`` itself."""
+    i = _Inputs(spark, tables, day)
+    fact_day = fact_day or (_day(i.day) - dt.timedelta(days=7)).strftime("%Y%m%d")
+    facts = facts or new_work_dir(spark, "agent-facts")
+    agent_detail_fact(spark, tables, fact_day, facts)
+    stored = spark.read.parquet(partition_path(facts, {"date_dim_id": date_dim_id(fact_day)}))
+    return fact_mismatches(stored, i.snapshot, i.ledger)
+
+
+def reseller_daily_report(spark: SparkSession, tables: str, day: str | None = None,
+                          publish_to: str | None = None) -> DataFrame:
+    """Lifetime, daily and seven-day figures per server in one table.
+
+    ``publish_to`` gets the day's partition of the detail fact, the region KPIs and this report.
+    """
+    i = _Inputs(spark, tables, day)
+    report = kpi_report(all=lifetime_kpis(i.snapshot, i.orders, i.ledger, i.day), day=daily_kpis(i.snapshot, i.orders, i.ledger, i.day),
+                        week=trailing_kpis(i.snapshot, i.orders, i.ledger, i.day))
+    if publish_to:
+        root, part = publish_to.rstrip("/"), {"date_dim_id": date_dim_id(i.day)}
+        replace_partition(detail_fact(i.snapshot, i.orders, i.ledger, i.day), f"{root}/agent_detail", part)
+        detail = spark.read.parquet(partition_path(f"{root}/agent_detail", part))
+        replace_partition(region_kpis(detail, i.day), f"{root}/region_kpis", part)
+        replace_partition(report, f"{root}/report", part)
+    return report
+
+
 def agent_cells_export(spark: SparkSession, tables: str, day: str | None = None,
                        publish_to: str | None = None) -> DataFrame:
     """One day's snapshot as globally ordered cells; ``publish_to`` gets files in that order."""
@@ -523,6 +593,16 @@ SELECT CAST(date_diff('day', DATE '2016-01-01', CAST(strptime({DAY_SQL}, '%Y%m%d
 FROM s LEFT JOIN o USING (agent_id, server_code) LEFT JOIN l USING (agent_id, server_code)
 """
 
+AGENT_ACTIVITY_BY_DAY_SQL = f"""
+WITH r AS (SELECT agent_id, server_code, target_day, 1 AS o, money, cards, 0 AS c, 0 AS moved FROM ({PAID_ROWS_SQL})
+           UNION ALL SELECT agent_id, server_code, target_day, 0, 0, 0, 1, card_num FROM ({TRANSFER_LEDGER_SQL}))
+SELECT CAST(date_diff('day', DATE '2016-01-01', CAST(strptime(target_day, '%Y%m%d') AS DATE)) + 1 AS INTEGER) AS date_dim_id,
+       target_day, agent_id, server_code, CAST(sum(o) AS BIGINT) AS order_count, CAST(coalesce(sum(money), 0) AS BIGINT) AS money,
+       CAST(coalesce(sum(cards), 0) AS BIGINT) AS cards, CAST(sum(c) AS BIGINT) AS charge_count,
+       CAST(coalesce(sum(moved), 0) AS BIGINT) AS moved_cards
+FROM r WHERE (agent_id, server_code) IN (SELECT (agent_id, server_code) FROM ({AGENT_SNAPSHOT_SQL})) GROUP BY ALL
+"""
+
 AGENT_REGION_KPIS_SQL = f"""
 WITH f AS ({AGENT_DETAIL_FACT_SQL}), d AS (SELECT CAST(strptime({DAY_SQL}, '%Y%m%d') AS DATE) AS day),
 g AS (SELECT f.*, CAST(strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) = d.day AS created_today,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import parse_utc
+from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.operators import graph as G
 from quarry.sources.tables import read_table
 
@@ -109,6 +109,25 @@ def graph_net_cards(spark: SparkSession, tables: str) -> DataFrame:
     return m.select("id", F.col("value").cast("bigint").alias("net"), "messages")
 
 
+def graph_flow_shares(spark: SparkSession, tables: str, as_of: str | None = None, sizes_to: str | None = None) -> DataFrame:
+    """Each link's share of the cards its sender moves, and both agents' ages in days.
+
+    ``sizes_to`` gets the numbers of vertices and edges of the graph.
+    """
+    g = load(spark, tables)
+    as_of = as_of or read_table(spark, tables, "agent_days").agg(F.max("target_day")).first()[0]
+    age = F.datediff(parse_day(F.lit(as_of)), utc_date("created")).alias("age_days")
+    if sizes_to:
+        g.vertices.agg(F.count(F.lit(1)).alias("vertices")).crossJoin(g.edges.agg(F.count(F.lit(1)).alias("edges"))) \
+            .write.mode("overwrite").parquet(sizes_to)
+    links = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges"), F.sum("weight").alias("weight"))
+    sent = links.groupBy("src").agg(F.sum("weight").alias("sent"))
+    aged = G.Graph(g.vertices.select("id", age), links.join(sent, "src"))
+    return G.triplets(aged, ["age_days"]).select(
+        "src", "dst", "edges", "weight", F.when(F.col("sent") != 0, F.col("weight") / F.col("sent")).alias("share"),
+        "src_age_days", "dst_age_days")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VERTICES_SQL = """
@@ -178,3 +197,14 @@ SELECT a.src, b.dst, count(DISTINCT a.dst) AS via FROM u a JOIN u b ON a.dst = b
 WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM u c WHERE c.src = a.src AND c.dst = b.dst)
 GROUP BY a.src, b.dst
 """
+
+GRAPH_FLOW_SHARES_SQL = """
+WITH e AS (SELECT TRY_CAST(agent_id AS BIGINT) AS src, TRY_CAST(to_agent_id AS BIGINT) AS dst, abs(card_num) AS w FROM card_transfers),
+l AS (SELECT src, dst, count(*) AS edges, CAST(sum(w) AS BIGINT) AS weight FROM e
+      WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst),
+a AS (SELECT agentid AS id, (SELECT strptime(max(target_day), '%Y%m%d')::DATE FROM agent_days)
+             - min(try_strptime(createtime, '%Y-%m-%d %H:%M:%S'))::DATE AS age FROM agent_days GROUP BY agentid)
+SELECT src, dst, edges, weight, weight / nullif(sum(weight) OVER (PARTITION BY src), 0) AS share,
+       CAST(s.age AS INTEGER) AS src_age_days, CAST(d.age AS INTEGER) AS dst_age_days
+FROM l LEFT JOIN a s ON s.id = src LEFT JOIN a d ON d.id = dst
+"""

@@ -139,6 +139,14 @@ def _per_batch(spark: SparkSession, records: DataFrame, rows: Callable[[DataFram
     return log.read(spark, rows(records).schema)
 
 
+def stream_union_counts(spark: SparkSession, tables: str, topics: tuple[str, str] = ("server_logs", "cp_logs"),
+                        checkpoint: str | None = None, output: str | None = None, trigger: str | None = None) -> DataFrame:
+    """Messages per topic over the union of two topics, each read as a stream of its own."""
+    first, second = (replay_records(spark, tables).where(F.col("topic") == t).select("topic") for t in topics)
+    counts = first.union(second).groupBy("topic").agg(F.count(F.lit(1)).alias("count"))
+    return _totals(spark, counts, ["topic"], "union-counts", checkpoint, output, trigger)
+
+
 def stream_expiring_count(spark: SparkSession, tables: str, ttl: str = "1 minute", checkpoint: str | None = None,
                           output: str | None = None, trigger: str | None = None) -> DataFrame:
     """Per-key counts in event-time windows.
@@ -267,3 +275,7 @@ SELECT topic, "partition", "offset", nullif(regexp_extract(text, '"type"\\s*:\\s
        TRY_CAST(nullif(regexp_extract(text, '"uid"\\s*:\\s*(\\d+)', 1), '') AS BIGINT) AS uid
 FROM p
 """
+
+STREAM_UNION_COUNTS_SQL = """
+SELECT topic, count(*) AS count FROM stream_records WHERE topic IN ('server_logs', 'cp_logs') GROUP BY topic
+"""

@@ -253,3 +253,11 @@ def test_messages_and_top_in_neighbour_brute_force(spark, edges, ages):
         # Smallest age first, vertices without an age last, then the lowest id.
         best = min(ins, key=lambda s: (ages[s] is None, ages[s] or 0, s)) if ins else None
         assert got[i] == best
+
+
+def test_flow_shares(spark, tables, odd_tables, tmp_path):
+    for folder in (tables, odd_tables):
+        assert_same(tg.graph_flow_shares(spark, folder, sizes_to=str(tmp_path / "sizes")), folder,
+                    tg.GRAPH_FLOW_SHARES_SQL)
+    g = tg.load(spark, odd_tables)
+    assert tuple(spark.read.parquet(str(tmp_path / "sizes")).first()) == (g.vertices.count(), g.edges.count())

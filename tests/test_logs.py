@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import clickstream, logs, messages
+from quarry.plans import clickstream, logs, messages, sql_rows
 from tests.conftest import assert_same, rows_of
 
 CASES = [
@@ -131,3 +131,29 @@ def test_payload_size_cap():
     import pandas as pd
     assert messages.gunzip_base64(pd.Series([big]), limit=10)[0] is None
     assert messages.gunzip_base64(pd.Series([big]), limit=1000)[0] == "x" * 100
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_message_dates_and_row_maps(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(messages.message_dates_job(spark, tables), tables, messages.MESSAGE_DATES_SQL)
+    maps = sql_rows.sql_row_maps(spark, tables).collect()
+    rows = sql_rows.sql_row_maps(spark, tables, "SELECT c_custkey AS k, 1 + 1 AS two, NULL AS n FROM customer").collect()
+    assert len(maps) == len(rows) and all(r.attributes["two"] == "2" and r.attributes["n"] is None for r in rows)
+    plain = spark.read.parquet(f"{tables}/customer.parquet").collect()
+    key = lambda m: str(sorted((k, str(v)) for k, v in m.items()))
+    assert sorted(key(r.attributes) for r in maps) == sorted(
+        key({"c_custkey": str(r.c_custkey), "c_name": r.c_name, "c_mktsegment": r.c_mktsegment}) for r in plain)
+
+
+def test_dates_in_broken_messages(spark):
+    text = '{"time": "2024-02-30T1", "a": {"time":\n"2024-03-01x"}, "time" : "2024-01-01", "Time":"2024-01-01" "time":"2024-3-01"'
+    rows = spark.createDataFrame([("t", 0, 1, text), ("t", 0, 2, None)], "topic string, partition int, offset long, value string")
+    assert [(r.position, str(r.day)) for r in messages.message_dates(rows).collect()] == [(1, "None"), (2, "2024-03-01")]
+
+
+def test_gzip_with_several_members(spark):
+    data = base64.b64encode(gzip.compress(b'{"a":') + gzip.compress(b"1}")).decode()
+    cut = base64.b64encode(gzip.compress(b"abc") + gzip.compress(b"defg")[:-3]).decode()
+    assert list(messages.gunzip_base64([data, cut, "", data], 7)) == ['{"a":1}', None, None, '{"a":1}']
+    assert list(messages.gunzip_base64([data], 6)) == [None]

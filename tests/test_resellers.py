@@ -17,6 +17,7 @@ CASES = [
     (r.agent_daily_kpis, r.AGENT_DAILY_KPIS_SQL),
     (r.agent_trailing_kpis, r.AGENT_TRAILING_KPIS_SQL),
     (r.agent_detail_fact, r.AGENT_DETAIL_FACT_SQL),
+    (r.agent_activity_by_day, r.AGENT_ACTIVITY_BY_DAY_SQL),
     (r.agent_region_kpis, r.AGENT_REGION_KPIS_SQL),
     (r.agent_recency_segments, r.AGENT_RECENCY_SEGMENTS_SQL),
     (r.balance_by_recency_job, r.BALANCE_BY_RECENCY_SQL),
@@ -67,3 +68,27 @@ def test_cell_upsert_is_idempotent(spark, tables, tmp_path):
     assert sorted(first.collect()) == sorted(again.collect())
     assert spark.read.parquet(store).count() == first.count()
     assert len(list((tmp_path / "cells").glob("*.parquet"))) >= n_files
+
+
+def test_fact_audit_finds_agents_of_one_side(spark, tables, tmp_path):
+    day = r._Inputs(spark, tables, None).day
+    assert r.agent_fact_audit(spark, tables, fact_day=day).count() == 0
+    rows = {(x.agent_id, x.server_code): (x.stored_count, x.recomputed_count)
+            for x in r.agent_fact_audit(spark, tables, facts=str(tmp_path / "facts")).collect()}
+    old = (dt.datetime.strptime(day, "%Y%m%d") - dt.timedelta(7)).strftime("%Y%m%d")
+    then, now = ({(x.agent_id, x.server_code): x.charge_count for x in r.agent_detail_fact(spark, tables, d).collect() if x.charge_count}
+                 for d in (old, day))
+    assert rows == {k: (then.get(k), now.get(k)) for k in then.keys() ^ now.keys()}
+
+
+def test_daily_report_holds_every_figure_and_reruns(spark, tables, tmp_path):
+    root = str(tmp_path / "report")
+    for _ in range(2):
+        report = {(x.server_code, x.period, x.measure): x.value for x in r.reseller_daily_report(spark, tables, publish_to=root).collect()}
+    expected = {}
+    for period, job in (("all", r.agent_lifetime_kpis), ("day", r.agent_daily_kpis), ("week", r.agent_trailing_kpis)):
+        for row in job(spark, tables).collect():
+            expected |= {(row.server_code, period, k): v for k, v in row.asDict().items() if k != "server_code"}
+    assert report == expected
+    assert spark.read.parquet(f"{root}/report").count() == len(expected)
+    assert spark.read.parquet(f"{root}/region_kpis").count() == r.agent_region_kpis(spark, tables).count()

@@ -24,6 +24,7 @@ CASES = [
     (jobs.stream_expiring_count, jobs.STREAM_EXPIRING_COUNT_SQL),
     (jobs.stream_tumbling_ip_rank, jobs.STREAM_TUMBLING_IP_RANK_SQL),
     (jobs.stream_running_total, jobs.STREAM_RUNNING_TOTAL_SQL),
+    (jobs.stream_union_counts, jobs.STREAM_UNION_COUNTS_SQL),
     (jobs.stream_offset_audit, jobs.STREAM_OFFSET_AUDIT_SQL),
     (jobs.server_log_ingest, jobs.SERVER_LOG_INGEST_SQL),
 ]
