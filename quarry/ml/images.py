@@ -2,23 +2,28 @@
 
 Images arrive in Spark's image schema (``origin, height, width, nChannels,
 mode, data`` with BGR(A) byte order), as ``spark.read.format("image")``
-gives them.  Resizing runs per Arrow batch with NumPy inside each task.
+gives them, or as a table of PNG files.  Resizing runs per Arrow batch with
+NumPy inside each task.
 """
 
 from __future__ import annotations
 
+import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.tables import read_table
+
 GRAY_SCHEMA = "origin string, width int, height int, pixels binary"
 
 
 def read_images(spark: SparkSession, path: str) -> DataFrame:
-    """Decode image files under ``path`` (undecodable files are dropped)."""
-    return spark.read.format("image").option("dropInvalid", True).load(path).select("image.*")
+    """Decode image files under ``path``; an undecodable file has its origin, sizes of -1 and no data."""
+    return spark.read.format("image").load(path).select("image.*")
 
 
 def to_gray(data: bytes, height: int, width: int, channels: int, out_w: int, out_h: int) -> bytes:
@@ -33,6 +38,73 @@ def to_gray(data: bytes, height: int, width: int, channels: int, out_w: int, out
     return np.clip(np.rint(gray[np.ix_(rows, cols)]), 0, 255).astype(np.uint8).tobytes()
 
 
+def _undo_filter(kind: int, row: np.ndarray, above: np.ndarray, step: int) -> np.ndarray:
+    """One PNG row from its differences to the byte ``step`` to the left, the row above, or both."""
+    if kind == 1:
+        return np.cumsum(row.reshape(-1, step), axis=0, dtype=np.uint8).ravel()
+    if kind == 2:
+        return row + above
+    if kind == 0:
+        return row
+    out, up = [0] * step + row.tolist(), [0] * step + above.tolist()
+    for i in range(step, len(out)):
+        a, b, c = out[i - step], up[i], up[i - step]
+        if kind == 3:
+            guess = (a + b) // 2
+        else:  # whichever of the three is nearest to a + b - c
+            guess = min((a, b, c), key=lambda x: abs(a + b - c - x))
+        out[i] = (out[i] + guess) % 256
+    return np.array(out[step:], np.uint8)
+
+
+def decode_png(data: bytes | None) -> np.ndarray | None:
+    """Pixels (height, width, channels) of an 8-bit gray or RGB PNG file, or None if it isn't a whole one."""
+    if not data or data[:8] != b"\x89PNG\r\n\x1a\n":
+        return None
+    at, packed, size = 8, b"", None
+    while at + 8 <= len(data):
+        length, kind = struct.unpack(">I4s", data[at:at + 8])
+        body = data[at + 8:at + 8 + length]
+        if kind == b"IHDR" and length == len(body) == 13:
+            size = struct.unpack(">IIBBBBB", body)
+        elif kind == b"IDAT":
+            packed += body
+        at += length + 12
+    if size is None or size[2] != 8 or size[3] not in (0, 2) or size[6]:
+        return None
+    width, height, channels = size[0], size[1], 1 if size[3] == 0 else 3
+    try:
+        rows = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(height, 1 + width * channels)
+    except (ValueError, zlib.error):
+        return None
+    out, above = [], np.zeros(width * channels, np.uint8)
+    for row in rows:
+        above = _undo_filter(row[0], row[1:], above, channels)
+        out.append(above)
+    return np.stack(out).reshape(height, width, channels)
+
+
+def grayscale_files(images: DataFrame, width: int = 100, height: int = 100) -> DataFrame:
+    """(image_id, path, width, height, pixels) for a table of PNG files; ``pixels`` is null for what is no image."""
+    def resize(content: bytes | None) -> bytes | None:
+        pixels = decode_png(content)
+        if pixels is None:
+            return None
+        return to_gray(np.ascontiguousarray(pixels[:, :, ::-1]).tobytes(), *pixels.shape, width, height)  # in BGR order
+
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in it:
+            yield pdf.assign(width=width, height=height, pixels=list(map(resize, pdf.pop("content"))))
+
+    return images.select("image_id", "path", "content").mapInPandas(
+        batches, "image_id bigint, path string, width int, height int, pixels binary")
+
+
+def grayscale_images_job(spark: SparkSession, tables: str) -> DataFrame:
+    """All collected images as 100 by 100 gray pixels."""
+    return grayscale_files(read_table(spark, tables, "images"))
+
+
 def grayscale_images(images: DataFrame, width: int = 100, height: int = 100) -> DataFrame:
     """Each image resized to ``width`` x ``height`` eight-bit gray pixels."""
     def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["bid_requests", "log_lines", "stream_records", "agent_days", "card_orders", "card_charges",
           "card_transfers", "agent_groups", "group_activity", "ratings", "titles", "ad_impressions",
-          "events", "documents", "embeddings", "labels", "lineitem", "orders", "customer"]
+          "store_entries", "events", "documents", "embeddings", "labels", "lineitem", "orders", "customer"]
 
 
 def data_dir(scale: str = "sf0.001") -> str:

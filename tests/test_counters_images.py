@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import numpy as np
+import pytest
 
-from quarry.ml.images import grayscale_images, to_gray
-from quarry.plans.counters import counter_rollup
-from tests.conftest import rows_of
+from quarry.ml.images import decode_png, grayscale_images, grayscale_images_job, to_gray
+from quarry.plans.counters import COUNTER_ROLLUP_SQL, counter_rollup, counter_rollup_job
+from tests.conftest import assert_same, data_dir, rows_of
 
 
 def test_counter_rollup(spark):
@@ -33,3 +37,39 @@ def test_gray_resize_matches_numpy(spark):
     assert px[0, 0] == np.clip(np.rint(gray[0, 0]), 0, 255)
     assert bytes(px.tobytes()) == to_gray(img.tobytes(), 7, 5, 3, 10, 4)
     assert px[3, 9] == np.uint8(np.rint(gray[(3 * 7) // 4, (9 * 5) // 10]))
+
+
+def test_store_export_rollup(spark, tables, odd_tables):
+    for folder in (tables, odd_tables):
+        assert_same(counter_rollup_job(spark, folder), folder, COUNTER_ROLLUP_SQL)
+
+
+def png(pixels: np.ndarray) -> bytes:
+    """A PNG file that uses every row filter in turn."""
+    height, width, channels = pixels.shape
+    flat = pixels.reshape(height, -1).astype(int)
+    left = np.hstack([np.zeros((height, channels), int), flat[:, :-channels]])
+    up = np.vstack([np.zeros((1, flat.shape[1]), int), flat[:-1]])
+    corner = np.vstack([np.zeros((1, flat.shape[1]), int), left[:-1]])
+    near = np.stack([left, up, corner])
+    guess = np.take_along_axis(near, np.abs(left + up - corner - near).argmin(axis=0)[None], axis=0)[0]
+    rows = b"".join(bytes([i % 5]) + ((flat[i] - [0 * flat[i], left[i], up[i], (left[i] + up[i]) // 2, guess[i]][i % 5]) % 256)
+                    .astype(np.uint8).tobytes() for i in range(height))
+    chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    header = struct.pack(">IIBBBBB", width, height, 8, 0 if channels == 1 else 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("channels", [1, 3])
+def test_png_round_trip(channels):
+    pixels = np.random.default_rng(channels).integers(0, 256, (13, 9, channels), np.uint8)
+    assert (decode_png(png(pixels)) == pixels).all()
+    assert decode_png(png(pixels)[:40]) is None and decode_png(b"<html>") is None and decode_png(None) is None
+
+
+def test_every_collected_image_has_a_row(spark):
+    images = spark.read.parquet(f"{data_dir('sf0.01')}/images.parquet").collect()
+    rows = {r.image_id: r.pixels for r in grayscale_images_job(spark, data_dir("sf0.01")).collect()}
+    assert len(rows) == len(images)
+    assert all((rows[i.image_id] is None) == (decode_png(i.content) is None) for i in images)
+    assert sum(p is not None and len(p) == 10_000 for p in rows.values()) >= 0.9 * len(rows)
