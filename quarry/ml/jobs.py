@@ -159,10 +159,14 @@ def document_bigrams(spark: SparkSession, tables: str, min_docs: int = 2) -> Dat
     return FE.shared_bigrams(read_table(spark, tables, "documents"), min_docs)
 
 
+#: Parts of the corpus that learn side by side between two rounds; the vectors depend on it, so it is fixed.
+WORD_VECTOR_PARTITIONS = 8
+
+
 def word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Three-dimensional word vectors averaged per document."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    out, _ = FE.document_vectors(docs, partitions=spark.sparkContext.defaultParallelism)
+    out, _ = FE.document_vectors(docs, partitions=WORD_VECTOR_PARTITIONS)
     return out
 
 
