@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import SLICE_BYTES, map_texts, slices, texts_of
+from quarry.llm.batches import map_texts, slices, texts_of
 from quarry.sources.tables import read_table
 
 LENGTH = 200
@@ -143,7 +143,7 @@ def lists(values: list[np.ndarray]) -> pa.Array:
 def strings_around(marked: DataFrame, schema: str, with_text: bool) -> DataFrame:
     """A row for each marked anchor of the (doc_id, text, marks) rows, with the text around it or only its digest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1, SLICE_BYTES // 2):
+        for part in slices(batches, 1):
             columns: list[list] = [[], [], [], []]
             for doc, text, marks in zip(part.column(0).to_pylist(), texts_of(part.column(1)), part.column(2)):
                 if marks.is_valid:
@@ -173,11 +173,16 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     not compared and stays whole.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = map_texts(texts, "doc_id", "text", "doc_id long, anchors array<bigint>",
-                      lambda ids, own: {"doc_id": ids, "anchors": lists([anchors(t)[0] for t in own])})
-    single = found.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = single.groupBy("anchor").count().where("count > 1").select("anchor")
-    marks = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks"))
+
+    def count_anchors(ids: pa.Array, own: list[bytes]) -> dict:
+        found = [np.unique(anchors(t)[0], return_counts=True) for t in own]
+        return {"doc_id": ids, "anchors": lists([a for a, _ in found]), "counts": lists([n for _, n in found])}
+
+    found = map_texts(texts, "doc_id", "text", "doc_id long, anchors array<bigint>, counts array<bigint>", count_anchors)
+    single = found.select("doc_id", F.explode(F.arrays_zip("anchors", "counts")).alias("x")).select(
+        "doc_id", F.col("x.anchors").alias("anchor"), F.col("x.counts").alias("n"))
+    shared = single.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+    marks = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("marks"))
 
     texts = texts.repartition("doc_id")  # shuffled once for all three uses
     marked = texts.join(marks, "doc_id", "left")
