@@ -15,11 +15,13 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Letters a-z (upper case folded), digits and every non-ASCII byte stay; all else separates words.
 _ALPHANUMERIC = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in _LOWER)
+#: All ASCII white space becomes a plain space.
+_SPACED = bytes(32 if 9 <= b <= 13 else c for b, c in enumerate(_LOWER))
 
 
 def alphanumeric_words(text: bytes) -> list[bytes]:
@@ -27,9 +29,9 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(_ALPHANUMERIC).split()
 
 
-def spaced_words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z folded to lower case."""
-    return text.translate(_LOWER).split()
+def fold_words(text: bytes) -> bytes:
+    """The text with A-Z folded to lower case and every ASCII white space as a plain space."""
+    return text.translate(_SPACED)
 
 
 def texts_of(column: pa.Array) -> list[bytes]:
