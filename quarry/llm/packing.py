@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ END_OF_DOCUMENT = 1
 #: Pieces that one shard holds on average.
 SHARD_PIECES = 10_000
 #: Distinct words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
+#: New words encoded in one text.
+WORDS_AT_ONCE = 20_000
 
 
 class WordEncoder:
@@ -73,10 +76,14 @@ class WordEncoder:
                  for w in words if w.isalpha() or w[:-1].isalpha()}
         new = sorted({p for own in parts.values() for p in own}.union(words - parts.keys()).difference(self.known))
         plain = [w for w in new if self.BAR not in w]
+        found, ends, bar = [], [np.zeros(1, np.int64)], self.encode_text("|")[0]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            ids = self.encode_text(" | ".join([w.decode() for w in plain[at:at + WORDS_AT_ONCE]]) + " |")
+            bars = np.flatnonzero(ids == bar)
+            found.append(np.delete(ids, bars))
+            ends.append(bars - np.arange(len(bars)) + ends[-1][-1])
         if plain:
-            ids = self.encode_text(" | ".join([w.decode() for w in plain]) + " |")
-            bars = np.flatnonzero(ids == self.encode_text("|")[0])
-            self.remember(plain, np.delete(ids, bars), bars - np.arange(len(bars)))
+            self.remember(plain, np.concatenate(found), np.concatenate(ends[1:]))
         for word in new:
             if self.BAR in word:
                 ids = self.encode_text(word.decode())
@@ -94,16 +101,20 @@ class WordEncoder:
         return [self.lookup(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0] for words in texts]
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return WordEncoder(path)
+
+
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
            size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False) -> DataFrame:
     """Token windows of at most ``size`` ids per document, the end id included."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
-    encoders: dict[str, WordEncoder] = {}
 
     def cut(ids: pa.Array, texts: list[bytes]) -> dict:
-        encoder = encoders.get(tokenizer) or encoders.setdefault(tokenizer, WordEncoder(tokenizer))
         rows, start, length, crc, total, kept = [], [], [], [], [], []
-        for row, tokens in enumerate(encoder.encode(texts)):
+        for row, tokens in enumerate(encoder(tokenizer).encode(texts)):
             tokens = np.append(tokens, np.array([end_id], "<u4"))
             for at in range(0, len(tokens), size):
                 piece = tokens[at:at + size]
