@@ -45,7 +45,7 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token windows of all documents, placed in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True, remembered_words=150_000)
 
 
 STAGES = [

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ END_OF_DOCUMENT = 1
 #: Pieces that one shard holds on average.
 SHARD_PIECES = 10_000
 #: Distinct words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 #: New words encoded in one text.
 WORDS_AT_ONCE = 20_000
 
@@ -49,8 +48,9 @@ class WordEncoder:
     BAR = b"|"
     MARKS = (b",", b".")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered = remembered
         self.forget()
 
     def forget(self) -> None:
@@ -94,27 +94,26 @@ class WordEncoder:
         self.remember([w for w, _ in joined], ids, ends[last])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.forget()
         texts = [t.replace(b"\n", b" ").split(b" ") for t in texts]
         self.learn(set().union(*texts).difference(self.known))
         return [self.lookup(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0] for words in texts]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """The encoder that all tasks of a worker process share."""
-    return WordEncoder(path)
-
-
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
-           size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False) -> DataFrame:
+           size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False,
+           remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Token windows of at most ``size`` ids per document, the end id included."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
 
+    encoders: list[WordEncoder] = []  # each task makes its own
+
     def cut(ids: pa.Array, texts: list[bytes]) -> dict:
+        if not encoders:
+            encoders.append(WordEncoder(tokenizer, remembered_words))
         rows, start, length, crc, total, kept = [], [], [], [], [], []
-        for row, tokens in enumerate(encoder(tokenizer).encode(texts)):
+        for row, tokens in enumerate(encoders[0].encode(texts)):
             tokens = np.append(tokens, np.array([end_id], "<u4"))
             for at in range(0, len(tokens), size):
                 piece = tokens[at:at + size]
@@ -177,19 +176,20 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
          size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT, shards: int | None = None,
-         keep_ids: bool = False) -> DataFrame:
+         keep_ids: bool = False, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
     Columns: doc_id, start (ids of its document before it), length, ids_crc32
     (of the ids as little-endian unsigned 32-bit numbers), doc_tokens, ids (with
     ``keep_ids``), sequence_id and offset.  ``shards`` defaults to one per
-    ``SHARD_PIECES`` documents.
+    ``SHARD_PIECES`` documents; fewer ``remembered_words`` save memory and cost time.
 
     A null or empty text is a document of the end id alone.  A repeated row is
     packed once more, and a row without an id is packed with a null id.  Other
     columns are ignored.  An empty table gives no rows.
     """
-    found = pieces(docs, tokenizer, id_col=id_col, text_col=text_col, size=size, end_id=end_id, keep_ids=keep_ids)
+    found = pieces(docs, tokenizer, id_col=id_col, text_col=text_col, size=size, end_id=end_id, keep_ids=keep_ids,
+                   remembered_words=remembered_words)
     shards = shards or 1 + docs.count() // SHARD_PIECES
     schema = found.schema.add("sequence_id", "long").add("offset", "long")
 
