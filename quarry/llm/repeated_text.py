@@ -11,6 +11,11 @@ anchor, the piece of ``ANCHOR`` bytes in it with the smallest hash, so equal
 strings have equal anchors in equal places.  Anchors that occur once in the
 corpus are left out.  The text around the others goes to one task per anchor,
 lined up at the anchor, which puts equal strings in the same column.
+
+An anchor in a very common line has too much text around it for one task.  Its
+strings are split by where they start, in blocks, and by the bytes that every
+string of the block covers.  Equal strings agree in both, so they stay together.
+What is still too large is split start by start, where equal strings are counted.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ ANCHOR = 64
 STARTS = LENGTH - ANCHOR + 1
 #: Strings sorted together; those of one anchor always are.
 BLOCK_STRINGS = 8_000
+#: An anchor that occurs more often is split.
+CROWD = 100_000
+#: How many starts stay together when an anchor is split, and when such a block is split again.
+WIDTHS = (16, 1)
 
 _DRAW = np.random.default_rng(3)
 _BYTE_CODES = _DRAW.integers(1, 2**63, 256, np.uint64)
@@ -160,6 +169,62 @@ def strings_around(marked: DataFrame, schema: str, with_text: bool) -> DataFrame
     return marked.mapInArrow(run, schema)
 
 
+def split_starts(strings: DataFrame, width: int) -> DataFrame:
+    """Cuts (anchor, lead, string, copies) rows into a piece for each block of ``width`` starts.
+
+    Columns: the row's anchor and ``digest``, and the piece's ``part``, lead,
+    string, copies and own digest ``piece``.  Pieces with an equal string of
+    ``LENGTH`` bytes in the same place have the same part.  A block of one start
+    needs no string, as its digest tells it.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "string"):
+            columns: list[list] = [[] for _ in names]
+            for anchor, lead, string, copies in zip(*(rows.column(n).to_pylist() for n in ("anchor", "lead", "string", "copies"))):
+                own, start = digest(string), STARTS - 1 - lead
+                stop = start + len(string) - LENGTH
+                for block in range(start // width, stop // width + 1):
+                    first, last = block * width, block * width + width - 1
+                    common = string[last - start:first + LENGTH - start]
+                    part = xxhash.xxh3_64_intdigest(common, seed=block) - 2**63
+                    begin = max(first - start, 0)
+                    piece = string[begin:min(last, stop) + LENGTH - start]
+                    row = (anchor, own, part, lead - begin, piece if width > 1 else b"", copies, digest(piece))
+                    for column, value in zip(columns, row):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+
+    names = ["anchor", "digest", "part", "lead", "string", "copies", "piece"]
+    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
+    return strings.mapInArrow(run, "anchor long, digest binary, part long, lead long, string binary, copies long, piece binary")
+
+
+def find_repeats(strings: DataFrame, crowded: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+    """(anchor, digest, runs) for the distinct (anchor, lead, string, copies) rows that hold repeated strings.
+
+    The ``crowded`` anchors are split; a row of theirs can come several times,
+    with other runs.  There is one in ``CROWD`` strings at most, so they are broadcast.
+    """
+    strings = strings.join(F.broadcast(crowded.select("anchor", F.lit(True).alias("crowded"))), "anchor", "left")
+    whole = (strings.where("crowded IS NULL").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(compare, "anchor long, lead long, digest binary, runs array<struct<start:bigint,end:bigint>>")
+             .select("anchor", "digest", "runs"))
+
+    width, *narrower = widths
+    pieces = split_starts(strings.where("crowded").drop("crowded"), width)
+    if narrower:
+        distinct = pieces.groupBy(F.col("part").alias("anchor"), "lead", "string").agg(F.sum("copies").alias("copies"))
+        large = distinct.groupBy("anchor").count().where(F.col("count") > CROWD)
+        found = find_repeats(distinct, large, tuple(narrower)).select(
+            F.col("anchor").alias("part"), F.col("digest").alias("piece"), "runs")
+    else:
+        run = F.struct((-F.col("lead")).alias("start"), (LENGTH - F.col("lead")).alias("end"))
+        found = pieces.groupBy("part", "piece", "lead").agg(F.sum("copies").alias("copies")).where("copies > 1").select(
+            "part", "piece", F.array(run).alias("runs"))
+    return whole.union(pieces.select("anchor", "digest", "part", "piece").join(found, ["part", "piece"])
+                       .select("anchor", "digest", "runs"))
+
+
 def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_bytes, the ``spans`` of bytes removed, and the ``kept`` bytes.
 
@@ -181,15 +246,14 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     found = map_texts(texts, "doc_id", "text", "doc_id long, anchors array<bigint>, counts array<bigint>", count_anchors)
     single = found.select("doc_id", F.explode(F.arrays_zip("anchors", "counts")).alias("x")).select(
         "doc_id", F.col("x.anchors").alias("anchor"), F.col("x.counts").alias("n"))
-    shared = single.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    marks = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("marks"))
+    shared = single.groupBy("anchor").agg(F.sum("n").alias("n"))
+    marks = single.join(shared.where("n > 1").select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("marks"))
 
     texts = texts.repartition("doc_id")  # shuffled once for all three uses
     marked = texts.join(marks, "doc_id", "left")
     strings = strings_around(marked, "anchor long, lead long, string binary", True)
-    repeats = (strings.groupBy("anchor", "lead", "string").agg(F.count("*").alias("copies"))
-               .repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(compare, "anchor long, lead long, digest binary, runs array<struct<start:bigint,end:bigint>>"))
+    repeats = find_repeats(strings.groupBy("anchor", "lead", "string").agg(F.count("*").alias("copies")),
+                           shared.where(F.col("n") > CROWD))
     places = strings_around(marked, "anchor long, digest binary, doc_id long, place long", False)
     runs = (places.join(repeats, ["anchor", "digest"])
             .select("doc_id", F.transform("runs", lambda r: F.struct((r.start + F.col("place")).alias("start"),

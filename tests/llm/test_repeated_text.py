@@ -55,6 +55,26 @@ def test_made_up_copies_match_all_strings(spark, monkeypatch, seed):
     assert found(documents(spark, texts)) == plain(texts)
 
 
+@pytest.mark.parametrize("crowd", [3, 20])
+def test_common_lines_are_split_between_tasks(spark, monkeypatch, crowd):
+    draw = random.Random(crowd)
+    word = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    lines = [word(n) for n in (70, 199, 260, 450)]
+    texts = {i: word(draw.randint(150, 250)) + draw.choice(lines) + draw.choice("xy") + word(200) for i in range(160)}
+    texts |= {1000 + i: texts[i][40:] for i in range(5)}
+
+    def compare_few(batches, compare=rt.compare):
+        seen = Counter()
+        for batch in (batches := list(batches)):
+            seen.update(batch["anchor"].to_pylist())
+        assert max(seen.values(), default=0) <= crowd
+        return compare(batches)
+
+    monkeypatch.setattr(rt, "compare", compare_few)
+    monkeypatch.setattr(rt, "CROWD", crowd)
+    assert found(documents(spark, texts)) == plain(texts)
+
+
 def test_blocks_keep_anchors_together():
     draw = np.random.default_rng(1)
     columns = draw.integers(1, 3, (50, rt.STARTS - 1 + rt.LENGTH), np.uint8)
