@@ -5,6 +5,10 @@ the combinations of host and folder names that are frequent among them, and the
 association rules from a combination to a verdict are kept from a minimum
 support and confidence on.  They judge the urls that no stated rule fits.
 
+The stated rules decide by some names themselves, so those names only repeat
+the rules and say nothing about other urls.  They are left out of the mining.  A
+mined rule also has to tell more than how common its verdict is.
+
 Mined rules are found through an inverted index: each is posted under the
 rarest of its tokens, looked up by the tokens of a url, and applies if the url
 has the others too.
@@ -71,6 +75,12 @@ def tokens(host: Column, path: Column) -> Column:
                                                   names(F.regexp_extract(path, "(?s)^(.*)/", 1), "/", "folder:"))))
 
 
+def tested_names(rules: tuple[Rule, ...]) -> list[str]:
+    """The names that the rules look for, marked as in ``tokens``."""
+    return sorted({f"{kind}:{name}" for r in rules for kind, names in (("host", r.host.split(".")), ("folder", r.path.split("/")))
+                   for name in names if name})
+
+
 def decide_by_rules(pages: DataFrame, rules: tuple[Rule, ...], *, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(page_id, host, path, rule, verdict): the longest fitting rule and its verdict, or nulls."""
     urls = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
@@ -84,7 +94,8 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
     """Rules from token combinations to verdicts, mined from (tokens, verdict) rows.
 
     Columns: ``needs`` (all tokens of the rule), ``posted`` (the rarest of
-    them), verdict, confidence and support.  No rows give no rules.
+    them), verdict, confidence, support, and ``share``, the verdict's part of all
+    rows.  No rows give no rules.
     """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
@@ -92,9 +103,9 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
     mined = model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & ~F.exists(
         "antecedent", lambda x: x.startswith("verdict:")))
     return (mined.select(F.array_sort("antecedent").alias("needs"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
-                         "confidence", "support")
+                         "confidence", "support", (F.col("confidence") / F.col("lift")).alias("share"))
             .select("*", F.explode("needs").alias("token")).join(counts, "token")
-            .groupBy("needs", "verdict", "confidence", "support")
+            .groupBy("needs", "verdict", "confidence", "support", "share")
             .agg(F.min(F.struct("freq", "token")).getField("token").alias("posted")))
 
 
@@ -112,13 +123,18 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, *, id_col: st
                 support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Verdict per page: page_id, host, path, rule (null if none fits) and verdict.
 
+    A mined rule is used if it errs less than half as often on the labelled urls
+    as giving its verdict to all of them would.
+
     A url that neither a stated nor a mined rule fits is allowed; so is a null
     url or one without ``://``, whose host and path are empty.  Each input row
     gives one row, repeated ones and those without an id too; other columns are
     ignored.
     """
-    urls = decide_by_rules(pages, rules, id_col=id_col, url_col=url_col).withColumn("tokens", tokens(F.col("host"), F.col("path")))
-    mined = mine_rules(urls.where("verdict IS NOT NULL"), support, confidence)
+    tested = F.array(*map(F.lit, tested_names(rules))).cast("array<string>")
+    urls = decide_by_rules(pages, rules, id_col=id_col, url_col=url_col).withColumn(
+        "tokens", F.array_except(tokens(F.col("host"), F.col("path")), tested))
+    mined = mine_rules(urls.where("verdict IS NOT NULL"), support, confidence).where("1 - confidence < (1 - share) / 2")
     judged = judge_by_mined_rules(urls.where("verdict IS NULL"), mined)
     return urls.join(judged, "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"))

@@ -39,6 +39,15 @@ def test_mined_rules_judge_the_other_urls(spark):
     assert [found[i] for i in range(60, 63)] == list(new.values())
 
 
+def test_names_of_stated_rules_and_common_verdicts_judge_no_other_urls(spark):
+    rows = [f"http://a{i}.example.com/{'en' if i % 4 else 'de'}/all/{i}" for i in range(80)] + [f"http://b{i}.example.net/fr/all/{i}" for i in range(20)]
+    new = ["http://c.example.org/en/1", "http://c.example.net/en/1", "http://c.org/all/1"]
+    pages = spark.createDataFrame(list(enumerate(rows + new)), "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in urls.filter_urls(pages).collect()}
+    assert sum(found[i][1] == "block" for i in range(100)) == 80
+    assert [found[i] for i in range(100, 103)] == [(None, "allow")] * 3
+
+
 def test_rules_have_their_counted_support_and_confidence(spark):
     rows = [(["a", "b"], "block")] * 6 + [(["a"], "allow")] * 3 + [(["b", "c"], "allow")]
     rules = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.2, 0.6).collect()
