@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import bucket, map_texts
-from quarry.llm.samples import labelled_features, smallest_hashes
+from quarry.llm.samples import labelled_features, smallest_hashes_per_label
 from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: Labelled documents that a fit uses at most.
+#: Labelled documents that a fit uses at most, shared among the languages.
 FITTING_ROWS = 4_000
 SUBWORDS = 4_096
 DIMENSIONS = 16
@@ -108,7 +108,7 @@ def calibrated(model: LanguageModel, x: np.ndarray, y: np.ndarray) -> LanguageMo
 def learn_languages(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                     rows: int = FITTING_ROWS) -> LanguageModel:
     """Fits a model on ``labels`` (doc_id, label: the language), on at most ``rows`` of them."""
-    sample = smallest_hashes(labels.where("doc_id IS NOT NULL AND label IS NOT NULL"), rows)
+    sample = smallest_hashes_per_label(labels.where("doc_id IS NOT NULL AND label IS NOT NULL"), rows)
     x, languages = labelled_features(docs, sample, subword_shares, id_col=id_col, text_col=text_col)
     return fit_languages(x, languages) if len(x) else LanguageModel((UNDETERMINED,), np.zeros((SUBWORDS, 1)), np.zeros(1))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts
@@ -22,6 +22,16 @@ def smallest_hashes(labels: DataFrame, rows: int) -> DataFrame:
     return labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
 
+def smallest_hashes_per_label(labels: DataFrame, rows: int) -> DataFrame:
+    """``rows`` rows of (doc_id, label), shared evenly among the labels; what a rare one leaves goes to the others."""
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    place = F.xxhash64("doc_id")
+    # About twice the rows that a label can give, so that ranking a common label takes no more than that.
+    near = labels.join(F.broadcast(sizes), "label").where((place / 2.0**64 + 0.5) * F.col("size") < 2 * rows + 50)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(place, "doc_id"))
+    return near.select("doc_id", "label", turn.alias("turn")).orderBy("turn", place, "doc_id").limit(rows).select("doc_id", "label")
+
+
 def labelled_features(docs: DataFrame, sample: DataFrame, features: Callable[[bytes], np.ndarray], *,
                       id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
     """Feature rows and labels of the sampled documents, ordered by id.

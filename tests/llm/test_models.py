@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from quarry.llm import language, quality
+from quarry.llm import language, quality, samples
 from tests.conftest import data_dir
 from tests.llm.helpers import DOCUMENTS, documents
 
@@ -65,3 +65,14 @@ def test_texts_without_letters_are_undetermined(spark):
     assert not any(accepted for name, accepted in found.values() if name == "und")
     none = language.learn_languages(docs, labels.where("false"))
     assert {r.language for r in language.identify_languages(docs, none).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(3000)] + [(i, "der Hund und die Katze", "de") for i in range(3000, 5000)]
+    rows += [(i, "kissa ja koira sekä hyvää yötä", "fi") for i in range(5000, 5010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    sample = samples.smallest_hashes_per_label(docs.select("doc_id", "label"), 100)
+    assert {r.label: r["count"] for r in sample.groupBy("label").count().collect()} == {"en": 45, "de": 45, "fi": 10}
+    model = language.learn_languages(docs, docs.select("doc_id", "label"), rows=100)
+    found = language.identify_languages(docs.where("doc_id >= 4990"), model)
+    assert {(r.doc_id >= 5000, r.language) for r in found.collect()} == {(False, "de"), (True, "fi")}
