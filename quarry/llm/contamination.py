@@ -214,7 +214,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
                         F.expr("CAST(array() AS array<string>)").alias("items"),
                         *[F.struct(*(docs[c] for c in docs.columns)).alias("document")] * carry)
     schema = schema.format(found.schema["doc_id"].dataType.simpleString())
-    schema += f", document {found.schema['document'].dataType.simpleString()}" * carry
+    if carry:
+        schema += f", document {found.schema['document'].dataType.simpleString()}"
     blocks = [docs.sparkSession.sparkContext.broadcast(Phrases.of(b, window))
               for b in benchmark_blocks(benchmark, item_col, item_text_col, block_bytes)]
 
