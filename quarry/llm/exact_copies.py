@@ -47,9 +47,10 @@ class PerfectHash:
 
     @staticmethod
     def place(words: np.ndarray, level: int, size: int) -> np.ndarray:
-        turn = np.uint64(2 * level + 1)
-        mixed = (words[:, 0] + turn * words[:, 1]) ^ (words[:, 2] + turn * words[:, 3]) >> np.uint64(1)
-        return (mixed % np.uint64(size)).astype(np.int64)
+        turn = np.uint64(level + 1)
+        mixed = (words[:, 0] + turn * words[:, 1]) ^ (words[:, 2] + turn * words[:, 3])
+        # The low bits of a product repeat after a few levels, so they would part some pairs never.
+        return ((mixed >> np.uint64(20)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def over(cls, words: np.ndarray) -> PerfectHash:

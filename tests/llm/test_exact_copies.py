@@ -22,8 +22,8 @@ def grouped(texts: dict[int, str | None]) -> list[tuple]:
 
 
 def test_perfect_hash_numbers_digests_without_gaps():
-    for n in (0, 1, 2, 5000):
-        words = np.frombuffer(b"".join(hashlib.sha256(b"%d" % i).digest() for i in range(n)), "<u8").reshape(-1, 4)
+    for run, n in enumerate([0, 1, 5000, *[2] * 1000, *[3] * 1000]):
+        words = np.frombuffer(b"".join(hashlib.sha256(b"%d %d" % (run, i)).digest() for i in range(n)), "<u8").reshape(-1, 4)
         built = PerfectHash.over(words)
         again = PerfectHash(built.sizes, np.packbits(built.marks).tobytes())
         assert sorted(again.numbers(words)) == list(range(n))
