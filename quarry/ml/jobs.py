@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from quarry.ml import features as FE
 from quarry.ml import models as M
+from quarry.ml.clicks import CATEGORICAL, ClickModel, click_rows
+from quarry.ml.recommend import RatingModel, top_products
 from quarry.sources.tables import read_table
-from quarry.storage import new_work_dir
+from quarry.storage import cut_lineage, new_work_dir
 
 NUMERIC_IMPRESSION_COLUMNS = ["banner_pos", "device_type", "device_conn_type", "c14", "c15", "c16", "c17", "c18",
                               "c19", "c20", "c21"]
@@ -29,42 +31,41 @@ CHI_SQUARE_COLUMNS = ["banner_pos", "device_type", "device_conn_type", "c1", "c1
 # ---------------------------------------------------------------- impressions
 
 def _click_split(spark: SparkSession, tables: str):
-    rows = M.prepare_clicks(read_table(spark, tables, "ad_impressions"))
-    return M.split_by_key(rows, "impression_id", 10, 7)
+    return M.split_by_key(click_rows(read_table(spark, tables, "ad_impressions")), "impression_id", 10, 7)
 
 
-def fit_click_model(spark: SparkSession, tables: str, save_to: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit the click model on training rows only; optionally save it. Returns (model, test rows)."""
+def fit_click_model(spark: SparkSession, tables: str, save_to: str | None = None) -> tuple[ClickModel, DataFrame]:
+    """Fits the click model on training rows only and saves it, by default under the checkpoint root. Returns (model, test rows)."""
+    path = save_to or new_work_dir(spark, "click-model")
     train, test = _click_split(spark, tables)
-    model = M.click_pipeline().fit(train)
-    if save_to:
-        model.write().overwrite().save(save_to)
-    return model, test
+    model = ClickModel.fit(train)
+    model.save(path)
+    return ClickModel(ClickModel.load(spark, path).known, model.regression), test
 
 
 def click_model(spark: SparkSession, tables: str, save_to: str | None = None) -> DataFrame:
     """Click probability for each held-out impression from the saved-and-reloaded model."""
     path = save_to or new_work_dir(spark, "click-model")
     _, test = fit_click_model(spark, tables, path)
-    return M.click_scores(PipelineModel.load(path), test)
+    return ClickModel.load(spark, path).score(test)
 
 
 def threshold_f1_curve(spark: SparkSession, tables: str, save_to: str | None = None) -> DataFrame:
-    """Precision, recall and F1 per two-decimal threshold; the best threshold is set on the saved model."""
-    path = save_to or new_work_dir(spark, "click-model")
-    model, test = fit_click_model(spark, tables)
-    curve = M.threshold_curve(M.click_scores(model, test)).persist()
+    """Precision, recall and F1 per two-decimal threshold; the best threshold is set on the saved regression."""
+    path = (save_to or new_work_dir(spark, "click-model")).rstrip("/")
+    model, test = fit_click_model(spark, tables, path)
+    curve = cut_lineage(M.threshold_curve(model.score(test)))
     best = curve.where("is_best").first()
     if best is not None:
-        model.stages[-1].setThreshold(float(best["threshold"]))
-    model.write().overwrite().save(path)
+        model.regression.stages[-1].setThreshold(float(best["threshold"]))
+        model.regression.write().overwrite().save(f"{path}/regression")
     return curve
 
 
 def click_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     """ROC curve of the click model on held-out impressions."""
     model, test = fit_click_model(spark, tables)
-    return M.roc_curve(M.click_scores(model, test))
+    return M.roc_curve(model.score(test))
 
 
 def classifier_comparison(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,7 +91,7 @@ def tree_classifiers(spark: SparkSession, tables: str) -> DataFrame:
 def logistic_loss_history(spark: SparkSession, tables: str) -> DataFrame:
     """Objective value of the click model's logistic regression after each iteration."""
     model, _ = fit_click_model(spark, tables)
-    history = model.stages[-1].summary.objectiveHistory
+    history = model.regression.stages[-1].summary.objectiveHistory
     return spark.createDataFrame(list(enumerate(history)), "iteration int, objective double")
 
 
@@ -111,7 +112,7 @@ def column_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_indexing(spark: SparkSession, tables: str) -> DataFrame:
     """Frequency-ordered indexes of the categorical impression columns."""
-    return FE.frequency_index(read_table(spark, tables, "ad_impressions"), M.CLICK_CATEGORICAL)
+    return FE.frequency_index(read_table(spark, tables, "ad_impressions"), CATEGORICAL)
 
 
 # ---------------------------------------------------------------- documents
@@ -173,19 +174,19 @@ def word_vectors(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 def _ratings(spark: SparkSession, tables: str) -> DataFrame:
-    return M.counting_ratings(read_table(spark, tables, "ratings")).persist()
+    return cut_lineage(M.counting_ratings(read_table(spark, tables, "ratings")))
 
 
 def als_recommendations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Top ``k`` items for every rated user."""
-    model = M.fit_als(_ratings(spark, tables))
-    return M.top_k(model.recommendForAllUsers(k), "user_id", "item_id")
+    model = RatingModel.fit(_ratings(spark, tables))
+    return top_products(model.users, model.items, k).withColumn("score", F.col("score").cast("float"))
 
 
 def als_recommend_users(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Top ``k`` users for every rated item."""
-    model = M.fit_als(_ratings(spark, tables))
-    return M.top_k(model.recommendForAllItems(k), "item_id", "user_id")
+    model = RatingModel.fit(_ratings(spark, tables))
+    return top_products(model.items, model.users, k).withColumn("score", F.col("score").cast("float"))
 
 
 def popular_items_page(spark: SparkSession, tables: str, skip: int = 10, k: int = 10) -> DataFrame:
@@ -201,11 +202,10 @@ def popular_items_page(spark: SparkSession, tables: str, skip: int = 10, k: int
 def similar_items(spark: SparkSession, tables: str, item: int | None = None, k: int = 10) -> DataFrame:
     """The ``k`` items whose learned factors are closest in cosine to one item, with titles."""
     ratings = _ratings(spark, tables)
-    model = M.fit_als(ratings)
+    factors = RatingModel.fit(ratings).items
     if item is None:
         top = ratings.groupBy("item_id").count().orderBy(F.col("count").desc(), F.col("item_id").asc()).first()
         item = top["item_id"]
-    factors = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
     target = factors.where(F.col("item_id") == item).first()  # one vector of rank floats
     if target is None:
         return spark.createDataFrame([], "rank int, item_id bigint, title string, similarity double")
@@ -223,9 +223,8 @@ def rating_prediction_error(spark: SparkSession, tables: str) -> DataFrame:
     ratings = _ratings(spark, tables)
     is_test = F.pmod(F.col("user_id") + F.col("item_id"), F.lit(5)) == 0
     train, test = ratings.where(~is_test), ratings.where(is_test)
-    model = M.fit_als(train)
-    pred, fitted = (model.transform(rows).where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
-                    for rows in (test, train))
+    model = RatingModel.fit(train)
+    pred, fitted = model.predict(test), model.predict(train)
     train_rmse = fitted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     mean = train.agg(F.avg("rating")).first()[0]
     return pred.agg(F.count(F.lit(1)).alias("test_rows"),
@@ -341,7 +340,7 @@ COLUMN_SUMMARY_SQL = " UNION ALL ".join(
     f"count(*) FILTER ({c} <> 0) AS nonzeros FROM ad_impressions" for c in _NUM)
 
 CATEGORY_INDEXING_SQL = "WITH s AS (" + " UNION ALL ".join(
-    f"SELECT '{c}' AS feature, {c} AS value FROM ad_impressions WHERE {c} IS NOT NULL" for c in M.CLICK_CATEGORICAL) + """),
+    f"SELECT '{c}' AS feature, {c} AS value FROM ad_impressions WHERE {c} IS NOT NULL" for c in CATEGORICAL) + """),
 c AS (SELECT feature, value, count(*) AS count FROM s GROUP BY ALL)
 SELECT feature, value, count,
        CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, value COLLATE C) - 1 AS INTEGER) AS index

@@ -18,18 +18,15 @@ from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClas
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PolynomialExpansion, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler, VectorIndexer)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.ml import clicks
 from quarry.operators.relational import running_totals
 
-CLICK_CATEGORICAL = ["site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category", "device_id",
-                     "device_ip", "device_model"]
-CLICK_NUMERIC = ["device_type", "device_conn_type", "c14", "c15", "c16", "c17", "c18", "c19", "c20", "c21"]
-RAW_NUMERIC = ["banner_pos"] + CLICK_NUMERIC
+RAW_NUMERIC = ["banner_pos"] + clicks.NUMERIC
 
 
 def split_by_key(df: DataFrame, key: str, modulus: int, test_from: int) -> tuple[DataFrame, DataFrame]:
@@ -68,30 +65,7 @@ def run_concurrently(tasks: list, parallelism: int = 4) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-# ---------------------------------------------------------------- click prediction
-
-def click_pipeline(reg: float = 0.3) -> Pipeline:
-    """Frequency indexes (unseen values share one extra index), one-hot, numerics, L2 logistic regression."""
-    idx = StringIndexer(inputCols=CLICK_CATEGORICAL, outputCols=[f"{c}_ix" for c in CLICK_CATEGORICAL],
-                        handleInvalid="keep", stringOrderType="frequencyDesc")
-    ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CLICK_CATEGORICAL],
-                        outputCols=[f"{c}_oh" for c in CLICK_CATEGORICAL], handleInvalid="keep", dropLast=False)
-    asm = VectorAssembler(inputCols=[f"{c}_oh" for c in CLICK_CATEGORICAL] + CLICK_NUMERIC, outputCol="features",
-                          handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[idx, ohe, asm, lr])
-
-
-def prepare_clicks(impressions: DataFrame) -> DataFrame:
-    return impressions.select("impression_id", "click", F.col("click").cast("double").alias("label"),
-                              *CLICK_CATEGORICAL, *[F.col(c).cast("double").alias(c) for c in CLICK_NUMERIC])
-
-
-def click_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predicted chance of a click per impression."""
-    return model.transform(rows).select("impression_id", "click",
-                                        vector_to_array("probability")[1].alias("probability"))
-
+# ---------------------------------------------------------------- scores of binary models
 
 def roc_auc(scored: DataFrame, label: str, score: str) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
@@ -276,19 +250,6 @@ def counting_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id").agg(best.alias("rating"))
 
 
-def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 1):
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", seed=seed, nonnegative=False)
-    return als.fit(ratings)
-
-
-def top_k(recs: DataFrame, key: str, other: str) -> DataFrame:
-    """Flattens ``recommendations`` arrays into (key, rank, other, score) rows."""
-    return recs.select(key, F.posexplode("recommendations").alias("pos", "r")).select(
-        key, (F.col("pos") + 1).cast("int").alias("rank"), F.col(f"r.{other}").cast("bigint").alias(other),
-        F.col("r.rating").cast("float").alias("score"))
-
-
 def cosine_to(factors: DataFrame, target: list[float]) -> F.Column:
     """Cosine similarity of each ``features`` array to one target vector, within [-1, 1]."""
     t = F.array(*[F.lit(float(x)) for x in target])

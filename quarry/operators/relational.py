@@ -40,7 +40,7 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position") ->
     index within its partition, and the per-partition row counts (one number
     per partition) give each partition's starting offset.
     """
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).persist()
+    ordered = cut_lineage(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_pid", F.shiftright("_id", 33)) \
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = sorted((r["_pid"], r["n"]) for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())

@@ -8,13 +8,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from quarry.ml import features as FE
 from quarry.ml import jobs as J
 from quarry.ml import models as M
+from quarry.ml.clicks import CATEGORICAL, ClickModel, distinct_values, without_unseen
 from tests.conftest import assert_same, data_dir, rows_of
 
 CASES = [
@@ -77,10 +77,28 @@ def test_click_model_quality_and_reload(spark, tables, tmp_path):
     rows = scored.collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert M.roc_auc(scored, "click", "probability") >= 0.58
-    again = M.click_scores(PipelineModel.load(path), J._click_split(spark, tables)[1])
+    again = ClickModel.load(spark, path).score(J._click_split(spark, tables)[1])
     assert rows_of(again) == rows_of(scored)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_click_model_area_on_larger_tables(spark, scale):
+    assert M.roc_auc(J.click_model(spark, data_dir(scale)), "click", "probability") >= 0.58
+
+
+def test_unseen_values_share_one_category(spark, tables):
+    train, test = J._click_split(spark, tables)
+    model = ClickModel.fit(train)
+    row = test.limit(1)
+    strange = [row.withColumns({c: F.lit(f"{c}-{i}") for c in CATEGORICAL}) for i in range(3)]
+    missing = row.withColumns({c: F.lit(None).cast("string") for c in CATEGORICAL})
+    assert len({r.probability for df in [*strange, missing] for r in model.score(df).collect()}) == 1
+    known = distinct_values(spark.createDataFrame([("a", "b"), ("a", None)], "x string, y string"), ["x", "y"])
+    rows = spark.createDataFrame([("a", "a"), ("b", "b"), (None, "b")], "x string, y string")
+    assert rows_of(without_unseen(rows, known, ["x", "y"])) == rows_of(
+        spark.createDataFrame([("a", None), (None, "b"), (None, "b")], "x string, y string"))
+
+
 def test_threshold_curve_laws(spark, tables):
     curve = J.threshold_f1_curve(spark, tables).orderBy("threshold").collect()
     assert sum(r["is_best"] for r in curve) == 1
@@ -322,7 +340,7 @@ def test_rating_model_fits_training_rows_better_than_the_mean(spark, scale):
 
 def test_rating_error_rows(spark, tables):
     err = J.rating_prediction_error(spark, tables).first()
-    ratings = M.counting_ratings(spark.read.parquet(f"{tables}/ratings.parquet")).toPandas()
+    ratings = M.counting_ratings(spark.read.parquet(f"{tables}/ratings.parquet")).toPandas().astype({"rating": float})
     test = ratings[(ratings["user_id"] + ratings["item_id"]) % 5 == 0]
     train = ratings[(ratings["user_id"] + ratings["item_id"]) % 5 != 0]
     scored = test[test["user_id"].isin(train["user_id"]) & test["item_id"].isin(train["item_id"])]
@@ -334,7 +352,7 @@ def test_rating_error_rows(spark, tables):
 def test_roc_curve_matches_the_model_area(spark):
     tables = data_dir("sf0.01")
     model, test = J.fit_click_model(spark, tables)
-    scores = J.M.click_scores(model, test).cache()
+    scores = model.score(test).cache()
     points = sorted(map(tuple, J.M.roc_curve(scores).collect()), reverse=True)
     assert points[0] == (float("inf"), 0, 0, 0.0, 0.0) and points[-1][3:] == (1.0, 1.0)
     assert points[-1][1] + points[-1][2] == scores.count() and len(points) == scores.select("probability").distinct().count() + 1
