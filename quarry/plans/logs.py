@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_day, parse_utc, utc_date
 from quarry.functions.text import field, fingerprint, first_eight_digits, list_items, split_fields, utf8_bytes
 from quarry.operators.relational import global_positions
-from quarry.sinks.files import overwrite_partitions, replace_partition, spread_over, write_delimited
+from quarry.sinks.files import (deal_to_writers, overwrite_partitions, partition_path, replace_partition, spread_by_size,
+                                write_delimited)
 from quarry.sources.tables import read_table
 
 ACCESS_PREFIX = "/logs/access/collector-a/"
@@ -47,9 +48,17 @@ def lines_under(lines: DataFrame, prefix: str) -> DataFrame:
 # ---------------------------------------------------------------- access logs
 
 def parse_access(lines: DataFrame) -> DataFrame:
-    """Adds ``matched`` and the nine captured fields of the combined log format."""
-    return lines.select("*", F.col("line").rlike(ACCESS_PATTERN).alias("matched"), *[
-        F.regexp_extract("line", ACCESS_PATTERN, i + 1).alias(name) for i, name in enumerate(ACCESS_FIELDS)])
+    """Adds ``matched`` and the nine captured fields of the combined log format, from one match per line.
+
+    The match is replaced by its fields with line breaks around them, which a
+    line cannot hold itself.  Generating the result as a row keeps later
+    filters from repeating the match.
+    """
+    fields = F.regexp_replace("line", ACCESS_PATTERN, "\n" + "".join(f"${i + 1}\n" for i in range(len(ACCESS_FIELDS))))
+    parts = lines.select("*", F.inline(F.array(F.struct(F.split(fields, "\n").alias("_parts")))))
+    matched = F.size("_parts") == len(ACCESS_FIELDS) + 2
+    return parts.select(*lines.columns, matched.alias("matched"), *[
+        F.when(matched, F.get("_parts", F.lit(i + 1))).otherwise("").alias(name) for i, name in enumerate(ACCESS_FIELDS)])
 
 
 def access_log_stats(lines: DataFrame) -> DataFrame:
@@ -182,13 +191,16 @@ def compaction_plan(inventory: DataFrame, day, block_mb: int = 128) -> DataFrame
 
 
 def compact_logs(lines: DataFrame, plan: DataFrame, out_root: str) -> None:
-    """Rewrite each log type's lines of the planned day into exactly its planned number of files."""
-    tagged = lines.select("line", F.regexp_extract("path", "^/logs/([^/]+)/", 1).alias("log_type"),
-                          parse_day(first_eight_digits("path")).alias("day"))
-    for row in plan.collect():  # one row per log type of the day
-        part = tagged.where((F.col("log_type") == row["log_type"]) & (F.col("day") == F.lit(row["day"])))
-        part.select("line").repartition(row["files"]).write.mode("overwrite").text(
-            f"{out_root.rstrip('/')}/{row['log_type']}/{row['day'].strftime('%Y%m%d')}")
+    """Rewrites each log type's lines of the planned day into exactly its planned number of files, in one scan.
+
+    The files lie under ``day=/log_type=``.  What the day had before is replaced, other days stay.
+    """
+    tagged = lines.select("line", parse_day(first_eight_digits("path")).alias("day"),
+                          F.regexp_extract("path", "^/logs/([^/]+)/", 1).alias("log_type"))
+    for day in [r["day"] for r in plan.select("day").distinct().collect()]:  # a plan covers one day
+        own = deal_to_writers(tagged.where(F.col("day") == F.lit(day)).drop("day"), ["log_type"],
+                              plan.where(F.col("day") == F.lit(day)).select("log_type", F.col("files").alias("writers")))
+        own.write.mode("overwrite").partitionBy("log_type").text(partition_path(out_root, {"day": day}))
 
 
 # ---------------------------------------------------------------- jobs over the tables
@@ -220,8 +232,7 @@ def call_slot_routing(spark: SparkSession, tables: str, minutes: int = 5, publis
     slots = call_slots(_lines(spark, tables), minutes)
     if publish_to:
         out = slots.select(F.col("line").alias("value"), "day", "slot")
-        out.repartition(*spread_over(out, ["day", "slot"], 4)) \
-            .write.mode("overwrite").partitionBy("day", "slot").text(publish_to)
+        spread_by_size(out, ["day", "slot"]).write.mode("overwrite").partitionBy("day", "slot").text(publish_to)
     return call_slot_counts(slots)
 
 

@@ -38,9 +38,41 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     (df.repartition(files) if files else df).write.mode("overwrite").parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Append rows to a Parquet table partitioned by ``by``."""
-    df.write.mode("append").partitionBy(*by).parquet(path)
+#: Rows that one file of a partitioned table gets at most on average.
+FILE_ROWS = 1_000_000
+
+
+def deal_to_writers(df: DataFrame, by: list[str], writers: DataFrame) -> DataFrame:
+    """The rows, partitioned so that each folder's rows lie in exactly as many partitions as planned.
+
+    ``writers`` has a row (``by``, writers) for each folder.  No partition holds rows
+    of two folders, so a write partitioned by ``by`` makes one file for each.
+    A row's place among its folder's writers is a hash of the row, so a retried
+    task deals it out the same way.  Rows of unplanned folders are left out.
+    """
+    plan, total = [], 0
+    for row in writers.select(*by, "writers").orderBy(*by).collect():  # one row per folder, which a commit lists as well
+        plan.append((*row, total))
+        total += row["writers"]
+    if not plan:
+        return df.where("false")
+    names = [f"_by_{c}" for c in by]
+    schema = ", ".join(f"{n} {writers.schema[c].dataType.simpleString()}" for n, c in zip(names, by)) + ", _writers int, _first int"
+    plan = df.sparkSession.createDataFrame(plan, schema)
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(by, names)]
+    target = (F.col("_first") + F.pmod(F.xxhash64(*df.columns), F.col("_writers"))).cast("int")
+    return df.join(F.broadcast(plan), same).withColumn("_to", target).repartitionById(total, "_to").select(*df.columns)
+
+
+def spread_by_size(df: DataFrame, by: list[str], file_rows: int = FILE_ROWS) -> DataFrame:
+    """The rows, with a writer for every ``file_rows`` rows of a folder, so small folders get one file and none waits for a hot one."""
+    counts = df.groupBy(*by).agg(F.ceil(F.count("*") / file_rows).cast("int").alias("writers"))
+    return deal_to_writers(df, by, counts)
+
+
+def append_partitioned(df: DataFrame, path: str, by: list[str], file_rows: int = FILE_ROWS) -> None:
+    """Append rows to a Parquet table partitioned by ``by``, in files of about ``file_rows`` rows."""
+    spread_by_size(df, by, file_rows).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
@@ -68,21 +100,12 @@ def write_lines(df: DataFrame, col: str, path: str, files: int | None = None) ->
     (out.repartition(files) if files else out).write.mode("overwrite").text(path)
 
 
-def spread_over(df: DataFrame, keys: list[str], writers_per_key: int) -> list:
-    """Shuffle keys that send each output folder's rows to several writers, so a hot folder is split.
-
-    The salt is a hash of the whole row, so a retried task routes every row the same way.
-    """
-    return [*[F.col(k) for k in keys], F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_key))]
-
-
-def write_by_time_slot(df: DataFrame, ts: str, path: str, minutes: int = 5, writers_per_slot: int = 4) -> None:
-    """Route each row to a ``day=/slot=`` folder by its time's slot of the (UTC) day."""
+def write_by_time_slot(df: DataFrame, ts: str, path: str, minutes: int = 5, file_rows: int = FILE_ROWS) -> None:
+    """Route each row to a ``day=/slot=`` folder by its time's slot of the (UTC) day, in files of about ``file_rows`` rows."""
     secs = F.unix_seconds(F.col(ts))
     routed = df.withColumn("day", F.date_from_unix_date(F.floor(secs / 86400).cast("int"))) \
         .withColumn("slot", (F.pmod(secs, F.lit(86400)) / 60 / minutes).cast("int"))
-    routed.repartition(*spread_over(routed, ["day", "slot"], writers_per_slot)).write.mode("overwrite") \
-        .partitionBy("day", "slot").parquet(path)
+    spread_by_size(routed, ["day", "slot"], file_rows).write.mode("overwrite").partitionBy("day", "slot").parquet(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, writers: int = 10) -> None:

@@ -133,6 +133,9 @@ def read_jdbc_predicates(spark: SparkSession, url: str, table: str, predicates:
 
 
 def read_wide_rows(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
-    """Cells ``(row_key, family, qualifier, value)`` of one family as one row per key; absent cells are null."""
-    return cells.where(F.col("family") == family).groupBy("row_key").pivot("qualifier", qualifiers) \
-        .agg(F.first("value"))
+    """Cells ``(row_key, family, qualifier, value, version)`` of one family as one row per key; absent cells are null.
+
+    A cell's latest version counts; of versions put at the same time, the larger value.
+    """
+    latest = F.max_by("value", F.struct("version", "value"))
+    return cells.where(F.col("family") == family).groupBy("row_key").pivot("qualifier", qualifiers).agg(latest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import os
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import clickstream, logs, messages, sql_rows
-from tests.conftest import assert_same, rows_of
+from tests.conftest import assert_same, data_dir, rows_of
 
 CASES = [
     (logs.access_log_stats_job, logs.ACCESS_LOG_STATS_SQL),
@@ -87,13 +88,24 @@ def test_slot_routing_writes_each_line_once(spark, tables, tmp_path):
     assert sum(r["count"] for r in written) == sum(counts.values())
 
 
-def test_compaction_keeps_lines(spark, tables, tmp_path):
-    out = str(tmp_path / "compact")
-    plan = logs.log_compaction(spark, tables, publish_to=out).collect()
-    for row in plan:
-        folder = os.path.join(out, row["log_type"], row["day"].strftime("%Y%m%d"))
-        files = [f for f in os.listdir(folder) if f.startswith("part-")]
-        assert len(files) == row["files"]
+def test_compaction_keeps_lines(spark, tmp_path):
+    out, tables = str(tmp_path / "compact"), data_dir("sf0.01")
+    lines = spark.read.parquet(f"{tables}/log_lines.parquet")
+    for block_mb in (0.01, 128):  # the second run replaces the files of the first
+        plan = logs.log_compaction(spark, tables, day=dt.date(2024, 3, 2), block_mb=block_mb, publish_to=out).collect()
+        for row in plan:
+            day = row["day"]
+            folder = os.path.join(out, f"day={day}", f"log_type={row['log_type']}")
+            assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == row["files"]
+            own = lines.where(F.col("path").startswith(f"/logs/{row['log_type']}/") & F.col("path").contains(day.strftime("%Y%m%d")))
+            assert rows_of(spark.read.text(folder)) == rows_of(own.select("line"))
+        assert block_mb == 128 or max(r["files"] for r in plan) > 1
+    assert os.listdir(out) == [f"day={day}"]
+
+
+def test_access_lines_are_matched_once(spark, tables):
+    plan = logs.access_log_stats_job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") == plan.count("regexp_replace(") == 1
 
 
 def test_dedup_overwrites_only_present_days(spark, tables, tmp_path):

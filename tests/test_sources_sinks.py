@@ -61,9 +61,11 @@ def test_whole_files_vectors_and_libsvm(spark, tmp_path):
 
 
 def test_wide_rows(spark):
-    cells = spark.createDataFrame([("r1", "info", "a", "1"), ("r1", "info", "b", "2"), ("r2", "info", "a", "3"),
-                                   ("r2", "other", "b", "9")], "row_key string, family string, qualifier string, value string")
-    assert rows_of(src.read_wide_rows(cells, "info", ["a", "b"])) == [("r1", "1", "2"), ("r2", "3", None)]
+    cells = [("r1", "info", "a", "old", 1), ("r1", "info", "a", "new", 2), ("r1", "info", "b", "2", 1), ("r2", "info", "a", "3", 1),
+             ("r2", "other", "b", "9", 1)]
+    for rows in (cells, cells[::-1]):
+        df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long").coalesce(1)
+        assert rows_of(src.read_wide_rows(df, "info", ["a", "b"])) == [("r1", "new", "2"), ("r2", "3", None)]
 
 
 def test_partition_writers(spark, tmp_path):
@@ -79,6 +81,16 @@ def test_partition_writers(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "a")).count() == 4
 
 
+def test_writers_follow_the_size_of_a_folder(spark, tmp_path):
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.lit("hot")).when(F.col("id") % 300 > 0, (F.col("id") % 4).cast("string")).alias("k"))
+    sinks.append_partitioned(df, str(tmp_path / "t"), ["k"], file_rows=500)
+    files = {d: len([f for f in os.listdir(tmp_path / "t" / d) if f.endswith(".parquet")]) for d in os.listdir(tmp_path / "t") if "=" in d}
+    assert files == {"k=hot": 4, "k=0": 1, "k=1": 1, "k=2": 1, "k=3": 1, "k=__HIVE_DEFAULT_PARTITION__": 1}
+    assert rows_of(spark.read.parquet(str(tmp_path / "t")).select("id", "k")) == rows_of(df)
+    sinks.append_partitioned(df.where("false"), str(tmp_path / "t"), ["k"])
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3000
+
+
 def test_delimited_and_gzip_writers_keep_nulls(spark, tmp_path):
     df = spark.createDataFrame([("a", None, 1), ("b", "x", None)], "k string, v string, n int")
     sinks.write_gzip(df, str(tmp_path / "g"), files=1)
