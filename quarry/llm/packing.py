@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from quarry.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-#: Pieces that one shard holds on average.
-SHARD_PIECES = 10_000
-#: Distinct words whose ids a task remembers; the memory is emptied when full.
+#: Text whose pieces one shard holds on average.
+SHARD_BYTES = 16_000_000
+#: Distinct words whose ids a Python worker remembers from task to task; the memory is emptied when full.
 REMEMBERED_WORDS = 800_000
 #: New words encoded in one text.
 WORDS_AT_ONCE = 20_000
@@ -101,19 +102,21 @@ class WordEncoder:
         return [self.lookup(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0] for words in texts]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str, remembered: int) -> WordEncoder:
+    """The encoder of this Python worker, which runs many tasks and knows most words after the first."""
+    return WordEncoder(path, remembered)
+
+
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
            size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False,
            remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Token windows of at most ``size`` ids per document, the end id included."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
 
-    encoders: list[WordEncoder] = []  # each task makes its own
-
     def cut(ids: pa.Array, texts: list[bytes]) -> dict:
-        if not encoders:
-            encoders.append(WordEncoder(tokenizer, remembered_words))
         rows, start, length, crc, total, kept = [], [], [], [], [], []
-        for row, tokens in enumerate(encoders[0].encode(texts)):
+        for row, tokens in enumerate(worker_encoder(tokenizer, remembered_words).encode(texts)):
             tokens = np.append(tokens, np.array([end_id], "<u4"))
             for at in range(0, len(tokens), size):
                 piece = tokens[at:at + size]
@@ -182,7 +185,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
     Columns: doc_id, start (ids of its document before it), length, ids_crc32
     (of the ids as little-endian unsigned 32-bit numbers), doc_tokens, ids (with
     ``keep_ids``), sequence_id and offset.  ``shards`` defaults to one per
-    ``SHARD_PIECES`` documents; fewer ``remembered_words`` save memory and cost time.
+    ``SHARD_BYTES`` of text; fewer ``remembered_words`` save memory and cost time.
 
     A null or empty text is a document of the end id alone.  A repeated row is
     packed once more, and a row without an id is packed with a null id.  Other
@@ -190,7 +193,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
     """
     found = pieces(docs, tokenizer, id_col=id_col, text_col=text_col, size=size, end_id=end_id, keep_ids=keep_ids,
                    remembered_words=remembered_words)
-    shards = shards or 1 + docs.count() // SHARD_PIECES
+    shards = shards or 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // SHARD_BYTES
     schema = found.schema.add("sequence_id", "long").add("offset", "long")
 
     def fill(key: tuple, table: pa.Table) -> pa.Table:
