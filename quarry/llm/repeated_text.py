@@ -37,6 +37,8 @@ ANCHOR = 64
 STARTS = LENGTH - ANCHOR + 1
 #: Strings sorted together; those of one anchor always are.
 BLOCK_STRINGS = 8_000
+#: Rows that a task hands on at once.
+BATCH_ROWS = 50_000
 #: An anchor that occurs more often is split.
 CROWD = 100_000
 #: How many starts stay together when an anchor is split, and when such a block is split again.
@@ -152,8 +154,8 @@ def lists(values: list[np.ndarray]) -> pa.Array:
 def strings_around(marked: DataFrame, schema: str, with_text: bool) -> DataFrame:
     """A row for each marked anchor of the (doc_id, text, marks) rows, with the text around it or only its digest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: list[list] = [[] for _ in names]
         for part in slices(batches, 1):
-            columns: list[list] = [[], [], [], []]
             for doc, text, marks in zip(part.column(0).to_pylist(), texts_of(part.column(1)), part.column(2)):
                 if marks.is_valid:
                     key, place, first, last = anchors(text)
@@ -162,7 +164,10 @@ def strings_around(marked: DataFrame, schema: str, with_text: bool) -> DataFrame
                         row = (key[i], place[i] - first[i], string) if with_text else (key[i], digest(string), doc, place[i])
                         for column, value in zip(columns, row):
                             column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+                        if len(columns[0]) == BATCH_ROWS:  # a uniform text has an anchor for each of its bytes
+                            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+                            columns = [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
     names = [f.split()[0] for f in schema.split(", ")]
     kinds = [{"long": pa.int64(), "binary": pa.binary()}[f.split()[1]] for f in schema.split(", ")]
@@ -233,11 +238,13 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     crosses texts.  All copies of a string go, the first one too.  Spans are
     maximal, in order, with exclusive ends.
 
-    A null text is empty.  Repeated rows are copies of each other; rows that
-    repeat an id with another text share their spans.  A row without an id is
-    not compared and stays whole.  Other columns are ignored.
+    A null text is empty.  Repeated rows are copies of each other, and so are
+    rows with equal texts and other ids or none.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text"))
+    # Spans are kept by id. Where ids are missing or repeated, a hash tells their rows apart by text as well.
+    unique = texts.groupBy("own_id").count().where("count > 1 OR own_id IS NULL").isEmpty()
+    texts = texts.withColumn("doc_id", F.col("own_id") if unique else F.xxhash64("own_id", "text"))
 
     def count_anchors(ids: pa.Array, own: list[bytes]) -> dict:
         found = [np.unique(anchors(t)[0], return_counts=True) for t in own]
@@ -250,7 +257,7 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     marks = single.join(shared.where("n > 1").select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("marks"))
 
     texts = texts.repartition("doc_id")  # shuffled once for all three uses
-    marked = texts.join(marks, "doc_id", "left")
+    marked = texts.join(marks, "doc_id", "left").select("doc_id", "text", "marks")
     strings = strings_around(marked, "anchor long, lead long, string binary", True)
     repeats = find_repeats(strings.groupBy("anchor", "lead", "string").agg(F.count("*").alias("copies")),
                            shared.where(F.col("n") > CROWD))
@@ -278,7 +285,7 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
                                              names=["doc_id", "spans", "kept"])
 
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    return texts.join(runs, "doc_id", "left").mapInArrow(
+    return texts.join(runs, "doc_id", "left").select("own_id", "text", "runs").mapInArrow(
         cut, "doc_id long, spans array<struct<start:bigint,end:bigint>>, kept binary").select(
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), "spans", "kept")
 

@@ -91,10 +91,25 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = "".join(map(str, range(200)))
     docs = spark.createDataFrame([(1, text, 1), (1, text, 1), (None, text, 1), (2, text[::-1], 1)], "doc_id long, text string, marks int")
     rows = sorted((r.doc_id or 0, len(r.kept)) for r in rt.cut_repeats(docs).collect())
-    assert rows == [(0, len(text)), (1, 0), (1, 0), (2, len(text))]
+    assert rows == [(0, 0), (1, 0), (1, 0), (2, len(text))]
     assert rt.cut_repeats(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    draw = random.Random(2)
+    word = lambda n: "".join(draw.choice("abcdefgh") for _ in range(n))
+    shared, alone, nameless = word(400), word(400), word(400)
+    docs = spark.createDataFrame([(1, shared), (1, alone), (2, shared), (None, nameless), (None, shared)], "doc_id long, text string")
+    rows = sorted((r.doc_id or 0, r.kept.decode()) for r in rt.cut_repeats(docs).collect())
+    assert rows == sorted([(0, ""), (0, nameless), (1, ""), (1, alone), (2, "")])
+
+
+def test_a_long_uniform_text(spark, monkeypatch):
+    monkeypatch.setattr(rt, "BATCH_ROWS", 999)
+    texts = {1: "-" * 300_000, 2: "one of a kind " * 3}
+    assert {i: n for i, (_, n, _, _) in found(documents(spark, texts)).items()} == {1: 300_000, 2: 0}
+
+
 @pytest.mark.parametrize("block", [1, 7, 50])
 def test_blocks_do_not_change_the_result(monkeypatch, block):
     draw = random.Random(block)
