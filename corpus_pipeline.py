@@ -18,11 +18,15 @@ from quarry.llm.contamination import clean_documents
 from quarry.llm.near_duplicates import distinct_documents
 from quarry.llm.packing import pack
 from quarry.llm.quality import accepted_documents, learn_quality, learning_labels
-from quarry.llm.secrets import redact_secrets
+from quarry.llm.secrets import Words, redact_secrets
 from quarry.llm.tables import stored
 from quarry.sources.tables import read_table
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labelled ones, accepts."""
     return accepted_documents(docs, learn_quality(docs, learning_labels(read_table(spark, tables_dir, "labels"))))
@@ -40,12 +44,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts and the lengths brought up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    words = Words.of_vocabulary(tokenizer_path())
+    return redact_secrets(docs, words=words).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token windows of all documents, placed in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True, remembered_words=150_000)
+    return pack(docs, tokenizer_path(), keep_ids=True, remembered_words=150_000)
 
 
 STAGES = [
