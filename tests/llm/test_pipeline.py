@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline as pipeline
-from quarry.llm.secrets import secret_spans
+from quarry.llm.secrets import Words, redact
 from tests.conftest import data_dir
 from tests.llm.helpers import DOCUMENTS
 
@@ -24,7 +24,8 @@ def test_stages_keep_the_columns_and_follow_each_other(spark):
     assert sum(i in ids[1] for i in good) >= 0.98 * len(good) and sum(i in ids[1] for i in bad) <= 0.1 * len(bad)
     assert ids[1] > ids[2] > ids[3] == ids[4]
     texts = steps[4].select("text", "n_chars").collect()
-    assert all(len(r.text) == r.n_chars and not secret_spans(r.text) for r in texts)
+    words = Words.of_vocabulary(pipeline.tokenizer_path())
+    assert all(len(r.text) == r.n_chars and redact(r.text, words) == r.text for r in texts)
     packed = pipeline.pack_sequences(spark, steps[4], tables).collect()
     assert {r.doc_id for r in packed} == ids[4]
     for s in steps[1:]:
