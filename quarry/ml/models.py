@@ -35,20 +35,20 @@ def split_by_key(df: DataFrame, key: str, modulus: int, test_from: int) -> tuple
     return df.where(~is_test), df.where(is_test)
 
 
+#: Partitions that even a small training table is spread over, and rows for each further one.
+FITTING_PARTITIONS = 8
+PARTITION_ROWS = 500_000
+
+
 def cached_for_fitting(df: DataFrame) -> DataFrame:
-    """Cache rows that an estimator passes over many times, spread over at least one partition per core.
+    """Caches rows that an estimator passes over many times, dealt out and ordered by a hash of the row.
 
-    A small file is read as a single partition, which would run every pass of
-    an iterative fit in one task.  The rows are cached first, so the query
-    behind them (joins included) runs once; only when the cached copy has
-    fewer partitions than cores is it redistributed from the cache, which
-    happens for small inputs alone.
+    Estimators draw random folds and samples by partition and row.  Both follow
+    from the rows here, so a fit gives the same model on any machine.
     """
-    cached = df.persist()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cached.rdd.getNumPartitions() >= cores:
-        return cached
-    spread = cached.repartition(cores).persist()
+    cached = df.withColumn("_place", F.xxhash64(*df.columns)).persist()
+    parts = FITTING_PARTITIONS + cached.count() // PARTITION_ROWS
+    spread = cached.repartition(parts, "_place").sortWithinPartitions("_place").drop("_place").persist()
     spread.count()
     cached.unpersist()
     return spread

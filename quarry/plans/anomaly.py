@@ -116,9 +116,8 @@ def gaussian_scores(profile: DataFrame, key: str, features: list[str]) -> DataFr
     """``log_score`` = sum of log Gaussian densities, ``probability`` = its exp.
 
     Features with zero (or undefined) variance are left out, as are null values.
-    The profile is materialised, so that the fit and the scores share one computation of it.
+    The profile is read twice, for the fit and for the scores, so pass one that is stored.
     """
-    profile = cut_lineage(profile)
     moments = fit_moments(profile, features)
     terms = []
     for f, (mean, var) in moments.items():
@@ -214,7 +213,7 @@ def _last_day(spark: SparkSession, tables: str) -> str:
 def device_anomaly_scores(spark: SparkSession, tables: str, day_from: str | None = None,
                           day_to: str | None = None, publish_to: str | None = None) -> DataFrame:
     """Gaussian score per device; ``publish_to`` gets partition ``d=day_to/target=idfa``."""
-    scores = gaussian_scores(device_traffic_profile(spark, tables, day_from, day_to), "device",
+    scores = gaussian_scores(cut_lineage(device_traffic_profile(spark, tables, day_from, day_to)), "device",
                              DEVICE_FEATURES)
     if publish_to:
         replace_partition(scores.select(F.col("device").alias("name"), "probability"), publish_to,
@@ -225,7 +224,7 @@ def device_anomaly_scores(spark: SparkSession, tables: str, day_from: str | None
 def ip_anomaly_scores(spark: SparkSession, tables: str, day_from: str | None = None,
                       day_to: str | None = None, publish_to: str | None = None) -> DataFrame:
     """Gaussian score per IP; ``publish_to`` gets partition ``d=day_to/target=ip``."""
-    scores = gaussian_scores(ip_traffic_profile(spark, tables, day_from, day_to), "ip", IP_FEATURES)
+    scores = gaussian_scores(cut_lineage(ip_traffic_profile(spark, tables, day_from, day_to)), "ip", IP_FEATURES)
     if publish_to:
         replace_partition(scores.select(F.col("ip").alias("name"), "probability"), publish_to,
                           {"d": day_to or _last_day(spark, tables), "target": "ip"})

@@ -82,6 +82,16 @@ def test_iteration_limit(social):
         G.shortest_paths(social, 5, max_iter=1)
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df, cut=G.cut_lineage: rounds.append(1) or cut(df))
+    n = 10_000
+    edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).union(
+        spark.createDataFrame([(5, 9), (5, 9), (n, 7_000), (20, n + 1)], "src long, dst long"))
+    found = {r["id"]: r["depth"] for r in G.depth(G.Graph(spark.range(n + 3), edges)).collect()}
+    assert found == {i: i for i in range(n)} | {n: 0, n + 1: 21, n + 2: 0} and len(rounds) < 60
+
+
 def test_transfer_graph_depth_or_cycle(spark, tables):
     try:
         rows = tg.graph_depth(spark, tables).collect()

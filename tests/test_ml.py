@@ -377,3 +377,12 @@ def test_cosine_of_equal_vectors_is_at_most_one(spark):
     stored = df.first().features
     found = [r[0] for r in df.select(M.cosine_to(df, stored)).collect()]
     assert found[0] <= 1.0 and found[1] >= -1.0 and found[0] == pytest.approx(1.0)
+
+
+def test_rows_for_fitting_do_not_depend_on_the_input_partitions(spark, tables):
+    rows = M.price_rows(spark.read.parquet(f"{tables}/lineitem.parquet"))
+    folds = []
+    for parts in (2, 5):
+        drawn = M.cached_for_fitting(rows.repartition(parts)).select("l_orderkey", "label", (F.rand(7) < 0.5).alias("fold"))
+        folds.append(rows_of(drawn))
+    assert folds[0] == folds[1] and len({f for _, _, f in folds[0]}) == 2
