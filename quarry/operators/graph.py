@@ -181,20 +181,20 @@ def shortest_paths(g: Graph, source, weight: str = "weight", max_iter: int = 100
         "id", F.coalesce("dist", F.lit(float("inf"))).alias("distance"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _chains(edges: DataFrame) -> DataFrame:
     """(id, root, far): vertices with one in-edge, with the first vertex up their chain that has not one, and its distance.
 
     Each round joins the chains to themselves and so doubles the steps they take.
     """
-    one = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.max("src").alias("root"), F.max("w").alias("far"))
-    chains = cut_lineage(one.where("n = 1").select("id", "root", "far", F.lit(True).alias("open")))
-    left = n = chains.count()
-    for _ in range(n.bit_length() + 1):
+    one = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.max("src").alias("root"))
+    chains = cut_lineage(one.where("n = 1").select("id", "root", F.lit(1).alias("far"), F.lit(True).alias("open")))
+    left = chains.count()
+    for _ in range(left.bit_length() + 1):
         if not left:
             break
         further = chains.select(F.col("id").alias("root"), F.col("root").alias("_root"), F.col("far").alias("_far"), F.col("open").alias("_open"))
         chains = cut_lineage(chains.join(further, "root", "left").select(
-            "id", F.when(F.col("_far").isNull(), F.col("root")).otherwise(F.col("_root")).alias("root"), (F.col("far") + F.coalesce("_far", F.lit(0))).alias("far"),
+            "id", F.coalesce("_root", "root").alias("root"), (F.col("far") + F.coalesce("_far", F.lit(0))).alias("far"),
             F.coalesce("_open", F.lit(False)).alias("open")))
         left = chains.where("open").count()
     if left:
@@ -206,38 +206,38 @@ def depth(g: Graph, max_iter: int | None = None) -> DataFrame:
     """Length of the longest directed path ending at each vertex (0 without in-edges).
 
     Vertices with a single in-edge hang from another one, so whole chains are
-    taken out at once.  What has no in-edge is put together into one source.
-    Vertices below it then have fewer in-edges, some of them a single one, and
-    the next round takes those out.  A chain of any length costs rounds in the
-    logarithm of its length.  Depths are filled in from the source on.  If no
-    vertex can be taken out, there is a cycle, and ``CycleError`` is raised.
+    taken out first, in rounds that grow with the logarithm of their length.
+    The rest is peeled layer by layer: a vertex gets its depth once all its
+    in-neighbours have theirs.  Vertices left over when no layer can be peeled
+    lie on or behind a cycle, and ``CycleError`` is raised.
     """
-    vertices = g.vertices.select("id").distinct()
-    edges = cut_lineage(g.edges.select("src", "dst", F.lit(1).alias("w")).distinct())
-    hung: list[DataFrame] = []
-    while not edges.isEmpty():
-        if max_iter is not None and len(hung) >= max_iter:
+    e = cut_lineage(g.edges.select("src", "dst").distinct())
+    chains = _chains(e)
+    hung = chains.select("id")
+    ends = chains.select(F.col("id").alias("src"), "root", "far")
+    e = cut_lineage(e.join(hung.withColumnRenamed("id", "dst"), "dst", "left_anti").join(ends, "src", "left").select(
+        F.coalesce("root", "src").alias("src"), "dst", (F.coalesce("far", F.lit(0)) + 1).alias("w")).groupBy("src", "dst").agg(F.max("w").alias("w")))
+    indeg = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("left"))
+    remaining = cut_lineage(g.vertices.select("id").join(hung, "id", "left_anti").join(indeg, "id", "left").select(
+        "id", F.coalesce("left", F.lit(0)).alias("left"), F.lit(0).alias("depth")))
+    total = remaining.count()
+    frontier = remaining.where(F.col("left") == 0).select("id", "depth")
+    done, assigned, level = frontier, frontier.count(), 0
+    remaining = remaining.where(F.col("left") > 0)
+    while assigned < total:
+        if max_iter is not None and level >= max_iter:
             raise GraphIterationLimit(f"depth did not settle in {max_iter} rounds")
-        below = edges.select(F.col("dst").alias("src"), F.lit(True).alias("_below")).distinct()
-        # The common source is null: every vertex without in-edges has depth 0.
-        merged = edges.join(below, "src", "left").select(F.when(F.col("_below"), F.col("src")).alias("src"), "dst", "w") \
-            .groupBy("src", "dst").agg(F.max("w").alias("w"))
-        merged = cut_lineage(merged)
-        chains = _contract(merged)
-        if chains.isEmpty():
-            raise CycleError(f"{merged.select('dst').distinct().count()} vertices lie on or behind a directed cycle")
-        hung.append(chains)
-        ends = chains.select(F.col("id").alias("src"), "root", "far")
-        edges = cut_lineage(merged.join(chains.select(F.col("id").alias("dst")), "dst", "left_anti").join(ends, "src", "left").select(
-            F.when(F.col("far").isNull(), F.col("src")).otherwise(F.col("root")).alias("src"), "dst",
-            (F.col("w") + F.coalesce("far", F.lit(0))).alias("w")).groupBy("src", "dst").agg(F.max("w").alias("w")))
-    known = None
-    for chains in reversed(hung):
-        own = chains.where("root IS NULL").select("id", F.col("far").alias("depth"))
-        if known is not None:
-            above = known.select(F.col("id").alias("root"), "depth")
-            own = own.unionByName(chains.join(above, "root").select("id", (F.col("depth") + F.col("far")).alias("depth"))).unionByName(known)
-        known = cut_lineage(own)
-    if known is None:
-        return vertices.select("id", F.lit(0).alias("depth"))
-    return vertices.join(known, "id", "left").select("id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
+        hits = frontier.join(e, frontier["id"] == e["src"]).groupBy(F.col("dst").alias("id")) \
+            .agg(F.count(F.lit(1)).alias("hit"), F.max(F.col("depth") + F.col("w")).alias("best"))
+        state = cut_lineage(remaining.join(hits, "id", "left").select(
+            "id", (F.col("left") - F.coalesce("hit", F.lit(0))).alias("left"), F.greatest("depth", "best").alias("depth")))
+        frontier, remaining = state.where(F.col("left") == 0).select("id", "depth"), state.where(F.col("left") > 0)
+        n = frontier.count()
+        if n == 0:
+            raise CycleError(f"{total - assigned} vertices lie on or behind a directed cycle")
+        level, assigned = level + 1, assigned + n
+        done = done.unionByName(frontier)
+        if level % 16 == 0:
+            done = cut_lineage(done)
+    below = chains.join(done.select(F.col("id").alias("root"), "depth"), "root").select("id", (F.col("depth") + F.col("far")).alias("depth"))
+    return done.unionByName(below).select("id", F.col("depth").cast("int"))
