@@ -241,10 +241,12 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     A null text is empty.  Repeated rows are copies of each other, and so are
     rows with equal texts and other ids or none.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("own_id"), F.col(text_col).alias("text"))
-    # Spans are kept by id. Where ids are missing or repeated, a hash tells their rows apart by text as well.
-    unique = texts.groupBy("own_id").count().where("count > 1 OR own_id IS NULL").isEmpty()
-    texts = texts.withColumn("doc_id", F.col("own_id") if unique else F.xxhash64("own_id", "text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    given_id = "doc_id"
+    if not texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        # Spans are kept by id. Where ids are missing or repeated, a hash tells their rows apart by text as well.
+        given_id = "given_id"
+        texts = texts.withColumnRenamed("doc_id", given_id).withColumn("doc_id", F.xxhash64(given_id, "text"))
 
     def count_anchors(ids: pa.Array, own: list[bytes]) -> dict:
         found = [np.unique(anchors(t)[0], return_counts=True) for t in own]
@@ -285,7 +287,7 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
                                              names=["doc_id", "spans", "kept"])
 
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    return texts.join(runs, "doc_id", "left").select("own_id", "text", "runs").mapInArrow(
+    return texts.join(runs, "doc_id", "left").select(given_id, "text", "runs").mapInArrow(
         cut, "doc_id long, spans array<struct<start:bigint,end:bigint>>, kept binary").select(
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), "spans", "kept")
 
