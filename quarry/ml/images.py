@@ -38,50 +38,64 @@ def to_gray(data: bytes, height: int, width: int, channels: int, out_w: int, out
     return np.clip(np.rint(gray[np.ix_(rows, cols)]), 0, 255).astype(np.uint8).tobytes()
 
 
-def _undo_filter(kind: int, row: np.ndarray, above: np.ndarray, step: int) -> np.ndarray:
-    """One PNG row from its differences to the byte ``step`` to the left, the row above, or both."""
-    if kind == 1:
-        return np.cumsum(row.reshape(-1, step), axis=0, dtype=np.uint8).ravel()
-    if kind == 2:
-        return row + above
-    if kind == 0:
-        return row
-    out, up = [0] * step + row.tolist(), [0] * step + above.tolist()
-    for i in range(step, len(out)):
-        a, b, c = out[i - step], up[i], up[i - step]
-        if kind == 3:
-            guess = (a + b) // 2
-        else:  # whichever of the three is nearest to a + b - c
-            guess = min((a, b, c), key=lambda x: abs(a + b - c - x))
-        out[i] = (out[i] + guess) % 256
-    return np.array(out[step:], np.uint8)
+def _nearest_of_three(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """Whichever of the three neighbours is nearest to left + up - corner; the earlier one if two are."""
+    to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+    to_corner = np.abs(left + up - 2 * corner)
+    return np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+
+
+def undo_filters(kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Pixels (height, width, bytes) of PNG rows from their differences to the pixels to the left and above.
+
+    A pixel needs only its left, upper and upper left neighbours, so all pixels
+    of one anti-diagonal are worked out together.
+    """
+    height, width, step = rows.shape
+    out = np.zeros((height + 1, width + 1, step), np.int16)  # with a row and a column of zeros before the first
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x, kind = diagonal - y, kinds[y, None]
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        guess = np.select([kind == 1, kind == 2, kind == 3, kind == 4],
+                          [left, up, (left + up) // 2, _nearest_of_three(left, up, corner)], 0)
+        out[y + 1, x + 1] = (rows[y, x] + guess) % 256
+    return out[1:, 1:].astype(np.uint8)
+
+
+#: Bytes of a pixel by PNG colour type: gray, RGB, palette, gray with alpha, RGBA.
+PIXEL_BYTES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
 def decode_png(data: bytes | None) -> np.ndarray | None:
-    """Pixels (height, width, channels) of an 8-bit gray or RGB PNG file, or None if it isn't a whole one."""
+    """Pixels (height, width, 1 or 3) of a PNG file with 8 bits a channel, or None if it isn't a whole one.
+
+    Palette colours are looked up.  An alpha channel is dropped, not blended.
+    """
     if not data or data[:8] != b"\x89PNG\r\n\x1a\n":
         return None
-    at, packed, size = 8, b"", None
+    at, packed, size, palette = 8, [], None, None
     while at + 8 <= len(data):
         length, kind = struct.unpack(">I4s", data[at:at + 8])
         body = data[at + 8:at + 8 + length]
         if kind == b"IHDR" and length == len(body) == 13:
             size = struct.unpack(">IIBBBBB", body)
+        elif kind == b"PLTE" and length % 3 == 0 and length == len(body):
+            palette = np.frombuffer(body, np.uint8).reshape(-1, 3)
         elif kind == b"IDAT":
-            packed += body
+            packed.append(body)
         at += length + 12
-    if size is None or size[2] != 8 or size[3] not in (0, 2) or size[6]:
+    if size is None or size[2] != 8 or size[3] not in PIXEL_BYTES or size[6]:
         return None
-    width, height, channels = size[0], size[1], 1 if size[3] == 0 else 3
+    width, height, colours, step = size[0], size[1], size[3], PIXEL_BYTES[size[3]]
     try:
-        rows = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(height, 1 + width * channels)
+        rows = np.frombuffer(zlib.decompress(b"".join(packed)), np.uint8).reshape(height, 1 + width * step)
     except (ValueError, zlib.error):
         return None
-    out, above = [], np.zeros(width * channels, np.uint8)
-    for row in rows:
-        above = _undo_filter(row[0], row[1:], above, channels)
-        out.append(above)
-    return np.stack(out).reshape(height, width, channels)
+    pixels = undo_filters(rows[:, 0], rows[:, 1:].reshape(height, width, step))
+    if colours == 3:
+        return palette[pixels[:, :, 0]] if palette is not None and pixels.max(initial=0) < len(palette) else None
+    return pixels[:, :, :step - (colours in (4, 6))]
 
 
 def grayscale_files(images: DataFrame, width: int = 100, height: int = 100) -> DataFrame:

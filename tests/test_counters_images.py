@@ -44,8 +44,8 @@ def test_store_export_rollup(spark, tables, odd_tables):
         assert_same(counter_rollup_job(spark, folder), folder, COUNTER_ROLLUP_SQL)
 
 
-def png(pixels: np.ndarray) -> bytes:
-    """A PNG file that uses every row filter in turn."""
+def png(pixels: np.ndarray, colours: int, palette: np.ndarray | None = None) -> bytes:
+    """A PNG file of the colour type that uses every row filter in turn."""
     height, width, channels = pixels.shape
     flat = pixels.reshape(height, -1).astype(int)
     left = np.hstack([np.zeros((height, channels), int), flat[:, :-channels]])
@@ -56,15 +56,25 @@ def png(pixels: np.ndarray) -> bytes:
     rows = b"".join(bytes([i % 5]) + ((flat[i] - [0 * flat[i], left[i], up[i], (left[i] + up[i]) // 2, guess[i]][i % 5]) % 256)
                     .astype(np.uint8).tobytes() for i in range(height))
     chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-    header = struct.pack(">IIBBBBB", width, height, 8, 0 if channels == 1 else 2, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+    header = struct.pack(">IIBBBBB", width, height, 8, colours, 0, 0, 0)
+    colour_table = b"" if palette is None else chunk(b"PLTE", palette.tobytes())
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + colour_table + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
 
 
-@pytest.mark.parametrize("channels", [1, 3])
-def test_png_round_trip(channels):
-    pixels = np.random.default_rng(channels).integers(0, 256, (13, 9, channels), np.uint8)
-    assert (decode_png(png(pixels)) == pixels).all()
-    assert decode_png(png(pixels)[:40]) is None and decode_png(b"<html>") is None and decode_png(None) is None
+@pytest.mark.parametrize("colours, channels, shown", [(0, 1, 1), (2, 3, 3), (4, 2, 1), (6, 4, 3)])
+@pytest.mark.parametrize("height, width", [(13, 9), (4, 30), (11, 1)])
+def test_png_round_trip(colours, channels, shown, height, width):
+    pixels = np.random.default_rng(channels).integers(0, 256, (height, width, channels), np.uint8)
+    assert (decode_png(png(pixels, colours)) == pixels[:, :, :shown]).all()
+    assert decode_png(png(pixels, colours)[:40]) is None
+
+
+def test_png_palette_colours():
+    choose = np.random.default_rng(7)
+    palette, pixels = choose.integers(0, 256, (40, 3), np.uint8), choose.integers(0, 40, (12, 8, 1), np.uint8)
+    assert (decode_png(png(pixels, 3, palette)) == palette[pixels[:, :, 0]]).all()
+    assert decode_png(png(pixels, 3, palette[:5])) is None and decode_png(png(pixels, 3)) is None
+    assert decode_png(b"<html>") is None and decode_png(None) is None
 
 
 def test_every_collected_image_has_a_row(spark):
