@@ -20,6 +20,7 @@ from quarry.ml import features as FE
 from quarry.ml import models as M
 from quarry.ml.clicks import CATEGORICAL, ClickModel, click_rows
 from quarry.ml.recommend import RatingModel, top_products
+from quarry.ml.word_vectors import document_vectors
 from quarry.sources.tables import read_table
 from quarry.storage import cut_lineage, new_work_dir
 
@@ -160,15 +161,9 @@ def document_bigrams(spark: SparkSession, tables: str, min_docs: int = 2) -> Dat
     return FE.shared_bigrams(read_table(spark, tables, "documents"), min_docs)
 
 
-#: Parts of the corpus that learn side by side between two rounds; the vectors depend on it, so it is fixed.
-WORD_VECTOR_PARTITIONS = 8
-
-
 def word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Three-dimensional word vectors averaged per document."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    out, _ = FE.document_vectors(docs, partitions=WORD_VECTOR_PARTITIONS)
-    return out
+    return document_vectors(read_table(spark, tables, "documents"))
 
 
 # ---------------------------------------------------------------- ratings

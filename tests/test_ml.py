@@ -15,6 +15,7 @@ from quarry.ml import features as FE
 from quarry.ml import jobs as J
 from quarry.ml import models as M
 from quarry.ml.clicks import CATEGORICAL, ClickModel, distinct_values, without_unseen
+from quarry.ml.word_vectors import document_vectors
 from tests.conftest import assert_same, data_dir, rows_of
 
 CASES = [
@@ -251,9 +252,21 @@ def test_word_vectors(spark, tables):
 def test_same_tokens_same_vector(spark):
     # Made-up documents for the test: two share a token multiset in a different order.
     docs = spark.createDataFrame([(1, "a b c"), (2, "c B a"), (3, None), (4, "x y")], "doc_id bigint, text string")
-    out, _ = FE.document_vectors(docs)
-    v = {r["doc_id"]: r["vector"] for r in out.collect()}
-    assert v[1] == pytest.approx(v[2]) and v[3] == [0.0, 0.0, 0.0]
+    v = {r["doc_id"]: r["vector"] for r in document_vectors(docs).collect()}
+    assert v[1] == pytest.approx(v[2]) and v[3] == [0.0, 0.0, 0.0] and len(v) == 4
+    assert [r["vector"] for r in document_vectors(docs.where("doc_id = 3")).collect()] == [[0.0, 0.0, 0.0]]
+    assert document_vectors(docs.where("false")).count() == 0
+
+
+def test_words_in_like_company_have_like_vectors(spark):
+    """Made-up texts on four topics with words of their own: a document lies nearest to others on its topic."""
+    choose = np.random.default_rng(2)
+    docs = spark.createDataFrame([(i, " ".join(f"{'abcd'[i % 4]}{n}" if n > 9 else f"shared{n}" for n in choose.integers(0, 60, 40).tolist()))
+                                  for i in range(200)], "doc_id bigint, text string")
+    rows = sorted((r["doc_id"], r["vector"]) for r in document_vectors(docs).collect())
+    v = np.array([x for _, x in rows])
+    distance = np.linalg.norm(v[:, None] - v, axis=2) + np.diag(np.full(len(v), np.inf))
+    assert (distance.argmin(axis=1) % 4 == np.arange(len(v)) % 4).mean() > 0.95
 
 
 def test_tree_classifiers(spark):
