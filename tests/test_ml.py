@@ -72,6 +72,13 @@ def test_correlations_match_pandas(spark, tables):
                     assert g == pytest.approx(w, abs=1e-9)
 
 
+@pytest.mark.parametrize("broadcast_values", [0, 100])
+def test_equal_values_share_their_mean_rank(spark, broadcast_values):
+    values = pd.DataFrame({"a": [3.0, 1.0, 3.0, 2.0, 3.0], "b": [0.0, 0.0, -1.0, 5.0, 4.0], "c": [7.0] * 5})
+    got = FE.ranked(spark.createDataFrame(values), ["a", "b", "c"], broadcast_values)
+    assert sorted(map(tuple, got.collect())) == sorted(values.rank().itertuples(index=False, name=None))
+
+
 def test_click_model_quality_and_reload(spark, tables, tmp_path):
     path = str(tmp_path / "click")
     scored = J.click_model(spark, tables, save_to=path)
