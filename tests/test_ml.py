@@ -159,6 +159,21 @@ def test_text_cross_validation(spark, tables, tmp_path):
     assert rows_of(got.select("doc_id", "probability")) == rows_of(want)
 
 
+def test_text_search_hashes_each_text_once_per_size(spark):
+    # Made-up texts for the test; a counter sees how often the search reads them.
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"{'good' if i % 3 else 'bad'} text {i % 7}", i % 3 // 2, float(i % 3 > 0)) for i in range(60)]
+    train = spark.createDataFrame(rows, "doc_id long, text_in string, y int, label double")
+    M.text_grid_search(train.mapInArrow(read, train.schema), folds=2)
+    assert reads.value == len(rows)
+
+
 def test_recommendations_laws(spark, tables):
     recs = J.als_recommendations(spark, tables).collect()
     by_user = {}
