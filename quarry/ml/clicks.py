@@ -40,10 +40,11 @@ def distinct_values(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def without_unseen(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
     """The rows with every value that ``known`` (feature, value) lacks set to null."""
+    order = rows.columns
     for c in columns:
         values = known.where(F.col("feature") == c).select(F.col("value").alias(c), F.lit(True).alias("_seen"))
         rows = rows.join(values, c, "left").withColumn(c, F.when(F.col("_seen"), F.col(c))).drop("_seen")
-    return rows
+    return rows.select(*order)
 
 
 @dataclass(frozen=True)
