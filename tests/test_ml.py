@@ -15,7 +15,7 @@ from quarry.ml import features as FE
 from quarry.ml import jobs as J
 from quarry.ml import models as M
 from quarry.ml.clicks import CATEGORICAL, ClickModel, distinct_values, without_unseen
-from quarry.ml.word_vectors import document_vectors
+from quarry.ml.word_vectors import corpus_parts, document_vectors
 from tests.conftest import assert_same, data_dir, rows_of
 
 CASES = [
@@ -280,6 +280,23 @@ def test_same_tokens_same_vector(spark):
     assert document_vectors(docs.where("false")).count() == 0
 
 
+def test_a_part_lists_each_word_once(spark):
+    """Made-up texts, read ten at a time: they still share one list of words, and their vectors stay the same."""
+    docs = spark.range(0, 35, 1, 1).selectExpr("id AS doc_id", "repeat(concat('a b', id % 5, ' c', id % 12, ' '), 3000) AS text")
+    whole = dict(map(tuple, document_vectors(docs).collect()))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10)
+    try:
+        part, = corpus_parts(docs).collect()
+        cut = dict(map(tuple, document_vectors(docs).collect()))
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(part["words"]) == sorted({"a", *(f"b{i}" for i in range(5)), *(f"c{i}" for i in range(12))})
+    assert part["keys"] == list(range(35)) and part["lengths"] == [9000] * 35
+    assert cut.keys() == whole.keys() and all(cut[k] == pytest.approx(whole[k], abs=1e-9) for k in whole)
+
+
 def test_words_in_like_company_have_like_vectors(spark):
     """Made-up texts on four topics with words of their own: a document lies nearest to others on its topic."""
     choose = np.random.default_rng(2)
