@@ -14,6 +14,7 @@ which its size makes negligible.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -37,21 +38,35 @@ WORDS_AT_ONCE = 20_000
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that never joins characters across a space.
+    """Token ids of whole texts for a tokenizer that never joins characters across white space.
 
-    Such a tokenizer gives a text the ids of its space-separated words in order,
-    so each distinct word is encoded once and looked up afterwards.  It also
-    folds case and keeps letters apart from punctuation, so a word of ASCII
-    letters with a final comma or full stop is put together from both parts.
-    New words are encoded in one text, with a bar after each to tell them apart.
+    Such a tokenizer gives a text the ids of its words in order, so each
+    distinct word is encoded once and looked up afterwards.  It also keeps
+    letters apart from digits and punctuation, so words end there too, which
+    leaves fewer distinct ones.  Apostrophes and the signs of special tokens are
+    never cut off, as the tokenizer may read them together with letters.
+
+    A word of Latin letters goes straight to the tokenizer's model, spelled as
+    the tokenizer would hand it over.  Other new words are encoded in one text,
+    with a bar after each to tell them apart.
     """
 
-    BAR = b"|"
-    MARKS = (b",", b".")
+    BAR = "|"
+    LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    #: Kinds of bytes; only a letter and a sign next to each other add up to ``CUT``.
+    OTHER, LETTER, SIGN, CUT, SPACE = range(5)
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.remembered = remembered
+        prepare = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): split(prepare(c))[0][0] for c in map(chr, range(256)) if self.LATIN.match(c)}
+        kept = "'" + "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds = np.array([self.SPACE if c.isspace() else self.LETTER if c.isalpha() else self.OTHER
+                               if c in kept.encode() else self.SIGN for c in (bytes([b]) for b in range(128))]
+                              + [self.OTHER] * 128, np.uint8)
         self.forget()
 
     def forget(self) -> None:
@@ -72,34 +87,54 @@ class WordEncoder:
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: set[bytes]) -> None:
-        parts = {w: (w[:-1].lower(), w[-1:]) if w[-1:] in self.MARKS and w[:-1].isalpha() else (w.lower(),)
-                 for w in words if w.isalpha() or w[:-1].isalpha()}
-        new = sorted({p for own in parts.values() for p in own}.union(words - parts.keys()).difference(self.known))
-        plain = [w for w in new if self.BAR not in w]
-        found, ends, bar = [], [np.zeros(1, np.int64)], self.encode_text("|")[0]
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            ids = self.encode_text(" | ".join([w.decode() for w in plain[at:at + WORDS_AT_ONCE]]) + " |")
-            bars = np.flatnonzero(ids == bar)
-            found.append(np.delete(ids, bars))
-            ends.append(bars - np.arange(len(bars)) + ends[-1][-1])
-        if plain:
-            self.remember(plain, np.concatenate(found), np.concatenate(ends[1:]))
-        for word in new:
-            if self.BAR in word:
-                ids = self.encode_text(word.decode())
-                self.remember([word], ids, np.array([len(ids)]))
-        joined = [(w, own) for w, own in parts.items() if w not in self.known]
-        ids, ends = self.lookup(np.array([self.known[p] for _, own in joined for p in own], np.int64))
-        last = np.cumsum([len(own) for _, own in joined], dtype=np.int64) - 1
-        self.remember([w for w, _ in joined], ids, ends[last])
+    def learn(self, words: list[bytes]) -> None:
+        single, ids, ends, others = [], [], [], []
+        for word in words:
+            text = word.decode()
+            if self.LATIN.fullmatch(text):
+                ids += [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            elif self.BAR in text:
+                ids += self.encode_text(text).tolist()
+            else:
+                others.append(word)
+                continue
+            single.append(word)
+            ends.append(len(ids))
+        self.remember(single, np.array(ids, "<u4"), np.array(ends, np.int64))
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            part = others[at:at + WORDS_AT_ONCE]
+            found = self.encode_text(b" | ".join(part).decode() + " |")
+            bars = np.flatnonzero(found == self.encode_text(self.BAR)[0])
+            self.remember(part, np.delete(found, bars), bars - np.arange(len(bars)))
+
+    def cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts in a row, and how many there are up to the end of each text.
+
+        Every white space character ends a word, which may be empty.
+        """
+        joined = np.frombuffer(b"".join([part for text in texts for part in (text, b" ")]), np.uint8)
+        kind = self.kinds[joined]
+        accented = np.flatnonzero(joined[:-1] == 0xC3)  # the first of two bytes for the letters À to ÿ, × and ÷
+        accented = accented[(joined[accented + 1] | 0x20) != 0xB7]
+        kind[accented] = kind[accented + 1] = self.LETTER
+        space = kind == self.SPACE
+        last = space.copy()
+        last[:-1] |= kind[:-1] + kind[1:] == self.CUT
+        ends = np.flatnonzero(last) + 1
+        offsets = np.append(0, ends - np.cumsum(space[ends - 1])).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(joined[~space])])
+        return words, np.searchsorted(ends, np.cumsum([len(text) + 1 for text in texts])) + 1
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > self.remembered:
             self.forget()
-        texts = [t.replace(b"\n", b" ").split(b" ") for t in texts]
-        self.learn(set().union(*texts).difference(self.known))
-        return [self.lookup(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))[0] for words in texts]
+        words, counts = self.cut(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn([word for word in distinct if word not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        ids, ends = self.lookup(numbers[words.indices.to_numpy()])
+        return np.split(ids, ends[counts[:-1] - 1])
 
 
 @lru_cache(maxsize=1)

@@ -41,6 +41,26 @@ def test_pieces_hold_the_tokenizer_ids_in_order(spark):
         assert at <= 64
 
 
+def test_odd_texts_get_the_ids_of_the_tokenizer():
+    # Made up for the test: signs, letters and marks that a tokenizer may join or change.
+    parts = [*" \n\t\v\x1c\x85\xa0\u3000'|<>,.!-=1٣²aBhHéÉß×÷ªµİıſKΣσςжИ漢각ᄀ가…’\u0301\u0331\u0338\u0307\0😀", "'s", "'Re", "ll",
+             "the", "The", "Être", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "|>", "<|"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    tokenizer, encoder = Tokenizer.from_file(PATH), packing.WordEncoder(PATH, remembered=5_000)
+    for at in range(0, len(texts), 1_000):
+        some = texts[at:at + 1_000]
+        found = encoder.encode([t.encode() for t in some])
+        for text, ids, expected in zip(some, found, tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
+            assert ids.tolist() == expected.ids, text
+
+
+def test_a_word_is_encoded_once_whatever_signs_stand_around_it():
+    encoder = packing.WordEncoder(PATH)
+    encoder.encode(["tree été".encode(), "(tree) [été]; tree&&& été%%% 7tree\tété,\n".encode()])
+    assert {w.decode() for w in encoder.known if any(c.isalpha() for c in w.decode())} == {"tree", "été"}
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_each_piece_goes_to_the_tightest_open_sequence(seed):
     draw = random.Random(seed)
