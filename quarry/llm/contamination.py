@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import alphanumeric_words, slices, texts_of
+from quarry.llm.batches import alphanumeric_words, map_batches, slices
 from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -42,7 +42,7 @@ class WaveletTree:
         self.levels = []
         for bit in reversed(range(max(1, (size - 1).bit_length()))):
             ones = (symbols >> bit) & 1 == 1
-            before = np.append(np.int64(0), np.cumsum(~ones))
+            before = np.append(np.int32(0), np.cumsum(~ones, dtype=np.int32))
             self.levels.append((bit, before))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
@@ -136,6 +136,18 @@ class Phrases:
         return cls(vocabulary, *(np.array(x, np.int64) for x in (words, start, length, item)), names)
 
 
+def numbered_words(texts: pa.Array, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all texts' words in a row, 0 for an unknown one, and how many there are up to the end of each text.
+
+    Only one text at a time is held as single words, which take many times its size.
+    """
+    found = []
+    for text in texts.cast(pa.binary()):
+        words = alphanumeric_words(text.as_py() or b"")
+        found.append(np.fromiter(map(vocabulary.get, words, repeat(0)), np.int32, len(words)))
+    return np.concatenate(found), np.cumsum([len(numbers) for numbers in found])
+
+
 def indexed_text(numbers: np.ndarray, ends: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Stretches of at least ``shortest`` known words, each followed by a 1, and the place of every symbol's word."""
     known = numbers > 0
@@ -158,16 +170,17 @@ def indexed_text(numbers: np.ndarray, ends: np.ndarray, shortest: int) -> tuple[
 def hits(phrases: Phrases, numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words lie in an occurrence of a window, and the distinct (document, item) pairs with one."""
     text, words = indexed_text(numbers, ends, int(phrases.length.min(initial=WINDOW_WORDS)))
-    hit, pairs = np.zeros(len(numbers) + 1, np.int64), np.zeros((0, 2), np.int64)
+    edges, pairs = np.zeros(len(numbers) + 1, np.int32), np.zeros((0, 2), np.int64)
     if len(text) > 1:
         index = TextIndex(text, len(phrases.vocabulary) + 2)
         which, low, high = index.search(phrases.words, phrases.start, phrases.length)
         n = high - low
         which = np.repeat(which, n)
         place = words[index.locate(np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n))]
-        hit += np.bincount(place, minlength=len(hit)) - np.bincount(place + phrases.length[which], minlength=len(hit))
+        np.add.at(edges, place, 1)
+        np.subtract.at(edges, place + phrases.length[which], 1)
         pairs = np.unique(np.stack([np.searchsorted(ends, place, side="right"), phrases.item[which]], axis=1), axis=0)
-    return np.cumsum(hit)[:-1] > 0, pairs
+    return np.cumsum(edges, out=edges)[:-1] > 0, pairs
 
 
 def spans_by_document(hit: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -209,7 +222,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
     """
     spans, items = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())
     schema = "doc_id {0}, text string, n_words long, spans array<struct<start:bigint,end:bigint>>, items array<string>"
-    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    text = F.lit(None).cast("string") if carry else F.col(text_col)  # ``document`` holds it already
+    found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("spans"),
                         F.expr("CAST(array() AS array<string>)").alias("items"),
                         *[F.struct(*(docs[c] for c in docs.columns)).alias("document")] * carry)
@@ -222,11 +236,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
     def search(block, last: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = block.value
+            if carry:
+                batches = (b.set_column(1, "text", b.column("document").field(text_col)) for b in batches)
             for part in slices(batches, 1, SHARD_BYTES):
-                texts = [alphanumeric_words(t) for t in texts_of(part.column(1))]
-                ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-                numbers = np.fromiter(map(phrases.vocabulary.get, chain.from_iterable(texts), repeat(0)), np.int64, ends[-1])
-                del texts
+                numbers, ends = numbered_words(part.column(1), phrases.vocabulary)
                 hit, pairs = hits(phrases, numbers, ends)
                 first = np.append(0, ends[:-1])
                 for doc, own in enumerate(part.column(3).to_pylist()):
@@ -235,7 +248,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
                 names = part.column(4).to_pylist()
                 for doc, item in pairs:
                     names[doc].append(phrases.names[item])
-                text = pa.nulls(part.num_rows, pa.string()) if last else part.column(1)
+                text = pa.nulls(part.num_rows, pa.string()) if last or carry else part.column(1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), text, pa.array(ends - first), spans_by_document(hit, ends).cast(spans), pa.array(names, items),
                      *part.columns[5:]],
@@ -243,7 +256,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
         return run
 
     for i, block in enumerate(blocks):
-        found = found.mapInArrow(search(block, i == len(blocks) - 1), schema)
+        found = map_batches(found, search(block, i == len(blocks) - 1), schema)
     return found.select("doc_id", "n_words", "spans", F.array_sort(F.array_distinct("items")).alias("items"),
                         *["document"] * carry)
 

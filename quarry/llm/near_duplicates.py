@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import fold_words, map_texts, slices, texts_of
+from quarry.llm.batches import fold_words, map_batches, map_texts, slices, texts_of
 from quarry.llm.components import connected_components
 from quarry.llm.tables import stored
 from quarry.sources.tables import read_table
@@ -157,8 +157,8 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         yield pa.RecordBatch.from_arrays([empty, empty, pa.nulls(CELL_ROWS, pa.binary()), pa.array(range(CELL_ROWS), pa.int32()),
                                           pa.array(rows, pa.binary())], names=names)
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, size long, digest binary, part int, counts binary")
+    return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")),
+                       run, "doc_id long, size long, digest binary, part int, counts binary")
 
 
 def shingle_counts(described: DataFrame) -> np.ndarray:
@@ -257,7 +257,7 @@ def link_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     posted = (map_texts(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col), id_col, text_col,
                         "doc_id long, keys array<struct<key:bigint,early:boolean>>", keys)
               .select("doc_id", F.explode("keys").alias("x")).select("x.key", "doc_id", "x.early"))
-    posted = posted.repartition("key").sortWithinPartitions("key").mapInArrow(shared_keys, "key long, doc_id long, early boolean")
+    posted = map_batches(posted.repartition("key").sortWithinPartitions("key"), shared_keys, "key long, doc_id long, early boolean")
     lists = stored(posted.join(same, "doc_id").select("key", F.col("same").alias("doc_id"), "size", "early").distinct(), "lists")
     listed = stored(lists.groupBy("doc_id", "size").agg(F.collect_list("key").alias("keys")), "listed")
 

@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import map_texts, release_memory
 from quarry.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Text whose pieces one shard holds on average.
 SHARD_BYTES = 16_000_000
-#: Distinct words whose ids a Python worker remembers from task to task; the memory is emptied when full.
+#: Distinct words whose ids a Python worker remembers from task to task; the memory is emptied when full,
+#: and when all texts are encoded.
 REMEMBERED_WORDS = 800_000
 #: New words encoded in one text.
 WORDS_AT_ONCE = 20_000
@@ -232,6 +233,8 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
     schema = found.schema.add("sequence_id", "long").add("offset", "long")
 
     def fill(key: tuple, table: pa.Table) -> pa.Table:
+        worker_encoder.cache_clear()  # all texts are encoded by now
+        release_memory()
         table = table.combine_chunks().drop_columns(["shard"])
         lengths = table["length"].to_numpy()
         sequence, offset = best_fit_decreasing(lengths, size)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import map_batches, map_texts, slices
 from quarry.sources.tables import read_table
 
 ASSIGNED = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -158,13 +158,13 @@ def redact_secrets(docs: DataFrame, *, text_col: str = "text", words: Words = Wo
     at = docs.columns.index(text_col)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, at):
             column = batch.column(at)
             texts = [redact(t.decode(), words, hard).encode() if t is not None and may_hold_secrets(t) else t
                      for t in column.cast(pa.binary()).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, pa.binary()).cast(column.type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def secret_report(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import contamination as c
@@ -77,3 +79,13 @@ def test_empty_tables(spark):
     none, bench = spark.createDataFrame([], DOCUMENTS), spark.createDataFrame([], "item_id long, text string")
     assert c.find_contamination(none, bench).count() == 0
     assert c.find_contamination(documents(spark, {1: "a b"}), bench).first().spans == []
+
+
+def test_numbering_words_takes_little_more_than_the_texts():
+    texts = pa.array(["known other " * 2_500, None, ""] * 200)
+    tracemalloc.start()
+    numbers, ends = c.numbered_words(texts, {b"known": 2})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * texts.nbytes
+    assert numbers.tolist() == [2, 0] * 500_000 and ends.tolist() == [5_000 * (1 + i // 3) for i in range(600)]
