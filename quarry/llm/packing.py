@@ -34,6 +34,8 @@ SHARD_BYTES = 16_000_000
 #: Distinct words whose ids a Python worker remembers from task to task; the memory is emptied when full,
 #: and when all texts are encoded.
 REMEMBERED_WORDS = 800_000
+#: Text encoded at once, which takes about fifteen times its size in memory; a longer document is not cut.
+ENCODED_BYTES = 1_000_000
 #: New words encoded in one text.
 WORDS_AT_ONCE = 20_000
 
@@ -141,7 +143,9 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def worker_encoder(path: str, remembered: int) -> WordEncoder:
     """The encoder of this Python worker, which runs many tasks and knows most words after the first."""
-    return WordEncoder(path, remembered)
+    encoder = WordEncoder(path, remembered)
+    release_memory()  # reading the tokenizer's file leaves about half its size
+    return encoder
 
 
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
@@ -167,7 +171,7 @@ def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col:
                 "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
                 "doc_tokens": pa.array(total, pa.int64()), "ids": pa.array(kept, pa.list_(pa.int32()))}
 
-    return map_texts(docs, id_col, text_col, schema, cut)
+    return map_texts(docs, id_col, text_col, schema, cut, ENCODED_BYTES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

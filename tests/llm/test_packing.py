@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -84,3 +86,20 @@ def test_empty_table_and_clashing_columns(spark):
     assert packing.pack(spark.createDataFrame([], DOCUMENTS), PATH).count() == 0
     odd = spark.createDataFrame([(None, "a b", 1), (2, "a b", 1), (2, "a b", 1)], "doc_id long, text string, length int")
     assert sorted((r.doc_id or 0, r.length) for r in packing.pack(odd, PATH).collect()) == [(0, 3), (2, 3), (2, 3)]
+
+
+def test_encoding_many_texts_takes_little_more_memory_than_they_do(spark):
+    class Rows:
+        """Hands back the function that each task runs, so that it can be run here."""
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    run = packing.pieces(Rows(), PATH, keep_ids=True)
+    batch = pa.record_batch({"doc_id": range(3000), "text": ["a few plain words " * 150] * 3000})
+    packing.worker_encoder(PATH, packing.REMEMBERED_WORDS)
+    tracemalloc.start()
+    lengths = sum(sum(part["length"].to_pylist()) for part in run([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lengths == 3000 * 601
+    assert peak < 3 * batch.nbytes
