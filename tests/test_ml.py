@@ -36,6 +36,16 @@ def test_matches_sql_on_odd_rows(spark, odd_tables, job, sql):
     assert_same(job(spark, odd_tables), odd_tables, sql)
 
 
+def test_bigrams_are_added_up_only_after_the_shuffle(spark):
+    texts = ["a b a b", "A  b\nc", "a b", None, "", "b", " c\ta ", "c a"]
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)] + [(None, "b c")], "doc_id long, text string")
+    found = FE.shared_bigrams(docs)
+    assert sorted(map(tuple, found.collect())) == [("a b", 3, 4), ("b c", 2, 2), ("c a", 2, 2)]
+    assert FE.shared_bigrams(docs.where("text = 'b'"), 1).count() == 0
+    before_shuffle = found._jdf.queryExecution().sparkPlan().toString().split("MapInArrow")[0].split("REPARTITION_BY_COL")
+    assert len(before_shuffle) == 2 and "Aggregate" not in before_shuffle[1]
+
+
 def test_chi_square_known_values(spark):
     data = [(0.0, 0.5, 10.0), (0.0, 1.5, 20.0), (1.0, 1.5, 30.0), (0.0, 3.5, 30.0), (0.0, 3.5, 40.0), (1.0, 3.5, 40.0)]
     df = spark.createDataFrame(data, "y double, a double, b double")
