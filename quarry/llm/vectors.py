op3_one_bit_neighbours: score only possible neighbours exactly

Symptom: op3_one_bit_neighbours took 1464 CPU seconds per GB of embeddings (JVM 217, Python 1238, GC 9) on 0.02 GB.
Evidence: Of 7.7 s of one block's comparison, 5.4 s went into scoring pairs dimension by dimension. At 64 dimensions the codes leave 64 % of a block's vectors as candidates of a query.
Fix: The codes choose the candidates as before. One matrix product for 128 queries then shows which candidates can be among the nearest, within rounding errors, and only those are scored in the exact order. The transposed copies of all vectors are gone.
Effect: at 0.6 GB of input CPU 219 -> 206 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6648 -> 2293 s, shuffle 7.59 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 90 -> 25 s, peak JVM execution memory of a task 227 -> 227 MB; with hot keys, at 0.6 GB of input CPU 222 -> 142 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,7 +5,9 @@ packed into bits, with two numbers: its length and how well the signs agree
 with its direction.  From these the inner product with any query follows up to
 an error that is known in advance, because the rotation spreads it evenly.  The
 original vectors are compared only where the estimate plus its error could
-still reach the nearest ones.
+still reach the nearest ones of a query.  Queries are compared in groups: a
+matrix product covers the vectors that any query of the group asks for, and only
+what can be among the nearest after that is scored exactly.
 
 Queries meet codes in blocks of bounded size, so every query sees every code
 and no task holds more than one block of each.
@@ -56,37 +58,56 @@ def estimate(bits: np.ndarray, length: np.ndarray, agreement: np.ndarray, querie
     return turned @ signs.T * scale, spread
 
 
-def inner_products(queries: np.ndarray, row: np.ndarray, vectors: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """Products of the chosen pairs, for matrices with a row per dimension.
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Products of each query with the vector in the same row.
 
     They are added up in the order of dimensions, so that equal vectors score equally.
     """
-    total = np.zeros(len(row))
-    for q, v in zip(queries, vectors):
-        total += q[row] * v[column]
+    total = np.zeros(len(queries))
+    for q, v in zip(queries.T, vectors.T):
+        total += q * v
     return total
 
 
+def possible_best(candidates: np.ndarray, queries: np.ndarray, vectors: np.ndarray, largest: np.ndarray, k: int) -> np.ndarray:
+    """The candidates (a row of flags for each query) that can be among the query's k best.
+
+    One matrix product serves all the queries.  It rounds otherwise than
+    ``inner_products``, so all within both rounding errors of the k-th best stay.
+    ``largest`` bounds each query's products; where they overflow, all stay.
+    """
+    asked = np.flatnonzero(candidates.any(axis=0))
+    if len(asked) <= k:
+        return candidates
+    rough = np.where(candidates[:, asked], queries @ vectors[asked].T, -np.inf)
+    rounding = 4 * queries.shape[1] * largest * np.finfo(float).eps + np.finfo(float).tiny
+    worse = rough < (np.partition(rough, -k, axis=1)[:, -k] - rounding)[:, None]
+    left = candidates.copy()
+    left[:, asked] &= ~worse
+    return left
+
+
 def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, code: tuple,
             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates of each query as (query row, candidate row, score)."""
     bits, length, agreement = code
-    found, longest, asked = [], length.max(), queries / lengths(queries)[:, None]
-    by_dimension = [np.ascontiguousarray(x.T) for x in (queries, vectors, asked, vectors / longest)]
+    found, longest, sizes = [], length.max(), lengths(queries)
     for at in range(0, len(queries), AT_ONCE):
-        some = asked[at:at + AT_ONCE]
-        guess, error = estimate(bits, length / longest, agreement, some)
+        some, size = queries[at:at + AT_ONCE], sizes[at:at + AT_ONCE]
+        asked = some / size[:, None]
+        guess, error = estimate(bits, length / longest, agreement, asked)
         own = query_ids[at:at + AT_ONCE, None] == ids
         guess[own] = -np.inf
         least = floor = np.full(len(some), -np.inf)
         if len(ids) > k:  # the k best estimates tell which score and which estimate can still matter
             first = np.argpartition(-guess, k, axis=1)[:, :k]
             row, column = np.repeat(np.arange(len(some)), k), first.ravel()
-            floor, least = (np.where(own[row, column], -np.inf, inner_products(q, row + at, v, column)).reshape(first.shape).min(axis=1)
-                            for q, v in (by_dimension[:2], by_dimension[2:]))
-        row, column = np.nonzero((guess + error >= least[:, None] - 1e-6) & ~own)
-        parts = np.array_split(np.arange(len(row)), 1 + len(row) // 100_000)
-        score = np.concatenate([inner_products(by_dimension[0], row[p] + at, by_dimension[1], column[p]) for p in parts])
+            floor, least = (np.where(own[row, column], -np.inf, inner_products(q[row], v)).reshape(first.shape).min(axis=1)
+                            for q, v in ((some, vectors[column]), (asked, vectors[column] / longest)))
+        candidates = (guess + error >= least[:, None] - 1e-6) & ~own
+        row, column = np.nonzero(possible_best(candidates, some, vectors, size * longest, k))
+        parts = np.array_split(np.arange(len(row)), 1 + len(row) // 10_000)
+        score = np.concatenate([inner_products(some[row[p]], vectors[column[p]]) for p in parts])
         good = score >= floor[row]
         row, column, score = row[good], column[good], score[good]
         order = np.lexsort((ids[column], -score, row))

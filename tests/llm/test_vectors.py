@@ -57,6 +57,27 @@ def test_error_bound_holds():
     assert np.mean(np.abs(guess - q @ v.T) <= error) > 0.98
 
 
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    v, scored, exact = np.random.default_rng(4).normal(size=(4_000, 64)), [], vectors.inner_products
+    monkeypatch.setattr(vectors, "inner_products", lambda *a: scored.append(len(x := exact(*a))) or x)
+    ids = np.arange(len(v))
+    assert len(vectors.nearest(ids[:200], v[:200], ids, v, vectors.encode(v), 20)[0]) == 200 * 20
+    assert sum(scored) < 200 * 20 * 4
+
+
+@pytest.mark.parametrize("scale", [1, 1e-170, 1e160])
+def test_rounding_drops_no_candidate(scale):
+    draw = np.random.default_rng(6)
+    v = np.repeat(draw.normal(size=(40, 8)), 5, axis=0) * scale
+    candidates = draw.random((30, len(v))) < 0.7
+    largest = vectors.lengths(v[:30]) * vectors.lengths(v).max()
+    left = vectors.possible_best(candidates, v[:30], v, largest, 6)
+    for q, (some, kept) in enumerate(zip(candidates, left)):
+        scores = np.array([vectors.inner_products(v[q:q + 1], x[None])[0] for x in v])
+        assert not (kept & ~some).any()
+        assert kept[some & (scores >= np.sort(scores[some])[-6])].all()
+
+
 def test_empty_table(spark):
     index = vectors.build_index(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert vectors.search(index, index).count() == 0
