@@ -47,14 +47,14 @@ def _folders(spark: SparkSession, name: str, checkpoint: str | None, output: str
 
 
 def _totals(spark: SparkSession, stream: DataFrame, keys: list[str], name: str, checkpoint: str | None,
-            output: str | None, trigger: str | None, extra_sink=None) -> DataFrame:
+            output: str | None, trigger: str | None, extra_sink=None, together: list[str] | None = None) -> DataFrame:
     checkpoint, output = _folders(spark, name, checkpoint, output)
     log = TotalsLog(output, keys)
     sink = fan_out(log, extra_sink) if extra_sink else log
     q = start(stream, sink, checkpoint, trigger=trigger, name=None)
     if trigger is None:
         drain(q)
-    return log.state(spark, stream.schema)
+    return log.state(spark, stream.schema, together)
 
 
 def stream_daily_type_count(spark: SparkSession, tables: str, checkpoint: str | None = None,
@@ -164,7 +164,8 @@ def stream_tumbling_ip_rank(spark: SparkSession, tables: str, size: str = "20 se
                             trigger: str | None = None) -> DataFrame:
     """Hits per IP in each tumbling window of the bid stream, ranked within the window."""
     hits = T.ip_hits(replay_table(spark, tables, "bid_requests"), size)
-    state = _totals(spark, hits, ["window_start", "ip"], "ip-rank", checkpoint, output, trigger)
+    state = _totals(spark, hits, ["window_start", "ip"], "ip-rank", checkpoint, output, trigger,
+                    together=["window_start"])
     w = Window.partitionBy("window_start").orderBy(F.col("hits").desc(), F.col("ip").asc())
     return state.withColumn("rank", F.row_number().over(w).cast("int"))
 

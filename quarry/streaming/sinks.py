@@ -27,13 +27,21 @@ class TotalsLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def state(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def state(self, spark: SparkSession, schema: StructType, together: list[str] | None = None) -> DataFrame:
+        """The latest row per key.
+
+        Rows that agree in ``together``, some of the keys, share a partition, so
+        a window over these columns needs no shuffle of its own.  In return a
+        key's rows of several batches are shuffled one by one: use it for keys
+        that few batches update, such as short time windows.
+        """
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:  # nothing written yet: no batch had rows
             return spark.createDataFrame([], schema)
         cols = [f.name for f in schema.fields]
-        return latest_per_key(log.select(*cols, "batch_id"), self.keys, ["batch_id"]).select(*cols)
+        rows = log.select(*cols, "batch_id")
+        return latest_per_key(rows.repartition(*together) if together else rows, self.keys, ["batch_id"]).select(*cols)
 
 
 class BatchLog:

@@ -69,6 +69,19 @@ def test_checkpoint_alone_resumes_a_job_and_late_records_count(spark, tables, tm
     assert_same(result, tables, sql)
 
 
+def test_ranks_over_several_runs_take_one_shuffle(spark, tmp_path):
+    live, first = str(tmp_path / "live"), 1_700_000_000  # a multiple of 20
+    runs = [[("1.1.1.1", first), ("1.1.1.1", first), ("2.2.2.2", first + 19), (None, first), ("2.2.2.2", first + 20)],
+            [("2.2.2.2", first + 5), ("2.2.2.2", first + 6), ("3.3.3.3", first + 7), ("", first + 21)]]
+    for rows in runs:  # the second run updates a window of the first
+        spark.createDataFrame(rows, "ip string, time_i long").write.mode("append").parquet(f"{live}/bid_requests.parquet")
+        ranks = jobs.stream_tumbling_ip_rank(spark, live, checkpoint=str(tmp_path / "checkpoint"))
+    found = sorted((r["start"] - first, r["rank"], r["ip"], r["hits"])
+                   for r in ranks.withColumn("start", F.unix_timestamp("window_start")).collect())
+    assert found == [(0, 1, "2.2.2.2", 3), (0, 2, "1.1.1.1", 2), (0, 3, "3.3.3.3", 1), (20, 1, "", 1), (20, 2, "2.2.2.2", 1)]
+    assert ranks._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_restart_gives_no_loss_or_double_count(spark, tables, tmp_path):
     src = str(tmp_path / "src")
     folder = _split_copy(spark, tables, src)
